@@ -8,6 +8,8 @@ symbol's ``exchange_tz``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,15 +68,16 @@ def stage_feed(feed: DataFrame, universe: DataFrame) -> DataFrame:
     return staged_bars(feed, universe).select(*STAGED_COLUMNS)
 
 
-def prefilter_dates(feed: DataFrame, start, end) -> DataFrame:
+def prefilter_dates(feed: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Keep deliveries whose instant can fall on a local date in [start, end).
 
     Exchange offsets lie within a day of UTC, so one day of margin on each side is
     enough; the bound on ``Date`` reaches the Parquet scan as a pushed filter.
     """
-    lo = F.lit(start).cast("timestamp") - F.expr("INTERVAL 1 DAY")
-    hi = F.lit(end).cast("timestamp") + F.expr("INTERVAL 1 DAY")
-    return feed.where((F.col("Date") >= lo) & (F.col("Date") < hi))
+    utc = dt.timezone.utc
+    lo = dt.datetime.combine(start, dt.time(), utc) - dt.timedelta(days=1)
+    hi = dt.datetime.combine(end, dt.time(), utc) + dt.timedelta(days=1)
+    return feed.where((F.col("Date") >= F.lit(lo)) & (F.col("Date") < F.lit(hi)))
 
 
 def validate_feed(feed: DataFrame, universe: DataFrame) -> DataFrame:

@@ -1,8 +1,21 @@
 """Rolling volatility, moving averages, 52-week high and drawdown per ticker.
 
 Windows count rows (trading days), never calendar days, and have no minimum
-length.  All frames share the ticker/date window of ``returns``, so Spark plans
-them after the return calculation without another exchange or sort.
+length: the first rows of a series use the rows they have.
+
+Spark evaluates a sliding ``rowsBetween(-(n-1), 0)`` frame by re-aggregating the
+whole frame whenever a row leaves it, which costs rows x n.  The operators here
+give the same values in time linear in the rows:
+
+* moving averages are differences of exact decimal running sums;
+* the sample standard deviation of log returns (4-place values, so exact
+  integers in units of 0.0001) comes from exact integer running sums of the
+  values and their squares, with one ``sqrt`` in double at the end;
+* the rolling maximum is the larger of two overlapping power-of-two windows,
+  each built by doubling with ``lag``.
+
+Every step uses the ticker/date window of ``returns``, so the whole chain runs
+after the return calculation without another exchange or sort.
 """
 
 from __future__ import annotations
@@ -10,11 +23,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskbars.functions import decimal_type, pct, round_half_up
-from riskbars.operators.returns import trailing, with_returns
+from riskbars.operators.returns import series_window, with_returns
 
 ROLLING_COLUMNS = [
     "date", "ticker", "company_name", "close_price", "daily_return_pct", "log_return_pct",
@@ -23,28 +37,67 @@ ROLLING_COLUMNS = [
 ]
 
 
+def _running(expr: Column) -> Column:
+    return expr.over(series_window().rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def _lag(col: str, n: int, default=None) -> Column:
+    return F.lag(col, n, default).over(series_window())
+
+
+def with_rolling_max(df: DataFrame, col: str, rows: int, out: str) -> DataFrame:
+    """Add ``out`` = max of ``col`` over the current row and up to ``rows - 1`` earlier rows."""
+    span, step = 1, f"_{out}_1"
+    df = df.withColumn(step, F.col(col))
+    while span * 2 <= rows:
+        nxt = f"_{out}_{span * 2}"
+        df = df.withColumn(nxt, F.greatest(F.col(step), _lag(step, span)))
+        span, step = span * 2, nxt
+    tail = rows - span
+    result = F.greatest(F.col(step), _lag(step, tail)) if tail else F.col(step)
+    helpers = [c for c in df.columns if c.startswith(f"_{out}_")]
+    return df.withColumn(out, result).drop(*helpers)
+
+
 def with_rolling(returns: DataFrame, vol_windows: Sequence[int] = (30, 60, 90),
                  sma_windows: Sequence[int] = (30, 90), high_window: int = 252,
                  periods_per_year: int = 252) -> DataFrame:
     """Add the rolling columns to rows that already carry returns.
 
     ``volatility_{n}d``: sample standard deviation of the rounded log return over n
-    rows, times sqrt(periods_per_year), 4 places (NULL on a ticker's first row).
-    ``sma_{n}d``: exact decimal mean of the close over n rows, 4 places.
+    rows, times sqrt(periods_per_year), 4 places (NULL with fewer than 2 values).
+    ``sma_{n}d``: exact mean of the close over n rows, 4 places.
     ``high_52w``: highest close over ``high_window`` rows; the drawdown is the
     percentage of (close - high) / high at 4 places, never positive.
     """
+    units = F.round(F.col("log_return_pct") * 10000.0).cast("bigint")
+    df = returns.withColumns({
+        "_x": units,
+        "_rn": _running(F.count(F.lit(1))),
+    }).withColumns({
+        "_s1": _running(F.sum("_x")),
+        "_s2": _running(F.sum(F.col("_x") * F.col("_x"))),
+        "_c": _running(F.count("_x")),
+        "_sp": _running(F.sum("close_price")),
+    })
     annualize = math.sqrt(periods_per_year)
     cols = {}
     for n in vol_windows:
-        cols[f"volatility_{n}d"] = round_half_up(
-            F.stddev_samp("log_return_pct").over(trailing(n)) * annualize, 4)
+        s1 = F.col("_s1") - _lag("_s1", n, 0)
+        s2 = F.col("_s2") - _lag("_s2", n, 0)
+        cnt = F.col("_c") - _lag("_c", n, 0)
+        numerator = (cnt * s2 - s1 * s1).cast("double")
+        variance = numerator / (cnt * (cnt - 1)).cast("double")
+        std = F.sqrt(variance) / 10000.0
+        cols[f"volatility_{n}d"] = F.when(cnt >= 2, round_half_up(std * annualize, 4))
     for n in sma_windows:
-        cols[f"sma_{n}d"] = F.round(F.avg("close_price").over(trailing(n)), 4).cast(decimal_type(4))
-    cols["high_52w"] = F.max("close_price").over(trailing(high_window))
-    out = returns.withColumns(cols)
+        total = F.col("_sp") - F.coalesce(_lag("_sp", n), F.lit(0).cast(T.DecimalType(1, 0)))
+        count = F.least(F.col("_rn"), F.lit(n)).cast(T.DecimalType(10, 0))
+        cols[f"sma_{n}d"] = F.round(F.try_divide(total, count), 4).cast(decimal_type(4))
+    df = with_rolling_max(df.withColumns(cols), "close_price", high_window, "high_52w")
     close, high = F.col("close_price"), F.col("high_52w")
-    return out.withColumn("drawdown_from_52w_high_pct", pct(close - high, high, 4))
+    return (df.withColumn("drawdown_from_52w_high_pct", pct(close - high, high, 4))
+            .drop("_x", "_rn", "_s1", "_s2", "_c", "_sp"))
 
 
 def rolling_metrics(bars: DataFrame) -> DataFrame:

@@ -418,3 +418,42 @@ def first_load_prices(spark: SparkSession, root: str, out: str | None = None,
     target = f"{out or run_folder(spark, 'first_load')}/raw_daily_prices"
     return ingest.incremental_load(spark, read_table(spark, root, "feed_bars"),
                                    read_table(spark, root, "universe"), target, as_of, load_time, "stock")
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream(spark: SparkSession, root: str, out: str | None, name: str, returns: bool, metrics: bool):
+    from riskbars.streaming.bars import BarStreamTargets, run_bar_stream
+
+    folder = out or run_folder(spark, name)
+    targets = BarStreamTargets(prices=f"{folder}/prices",
+                               returns=f"{folder}/daily_returns" if returns else None,
+                               metrics=f"{folder}/rolling_metrics" if metrics else None)
+    query = run_bar_stream(spark, table_path(root, "feed_bars"), read_table(spark, root, "universe"),
+                           targets, checkpoint=f"{folder}/_checkpoint")
+    query.awaitTermination()
+    return targets
+
+
+def stream_feed_to_prices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream every landed delivery into a stock price table, latest delivery winning."""
+    from riskbars.streaming.bars import read_month_table
+
+    targets = _stream(spark, root, out, "stream_prices", returns=False, metrics=False)
+    return read_month_table(spark, targets.prices, schemas.RAW_DAILY_PRICES)
+
+
+def stream_daily_returns(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Keep daily returns current as deliveries stream in; returns the final table."""
+    from riskbars.operators.returns import DAILY_RETURN_COLUMNS
+
+    targets = _stream(spark, root, out, "stream_returns", returns=True, metrics=False)
+    return spark.read.parquet(targets.returns).select(*DAILY_RETURN_COLUMNS)
+
+
+def stream_rolling_metrics(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Keep rolling metrics current as deliveries stream in; returns the final table."""
+    from riskbars.operators.rolling import ROLLING_COLUMNS
+
+    targets = _stream(spark, root, out, "stream_metrics", returns=False, metrics=True)
+    return spark.read.parquet(targets.metrics).select(*ROLLING_COLUMNS)
