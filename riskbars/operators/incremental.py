@@ -38,14 +38,16 @@ def rolling_metrics_from(bars: DataFrame, from_dates: DataFrame) -> DataFrame:
     """Rolling-metrics rows dated on or after each ticker's ``from_date``, equal to the rows a
     full rebuild gives for those dates."""
     part = rolling_metrics(history_for_update(bars, from_dates))
-    return part.join(from_dates, "ticker").where(F.col("date") >= F.col("from_date")).drop("from_date")
+    return (part.join(from_dates, "ticker").where(F.col("date") >= F.col("from_date"))
+            .select(*part.columns))
 
 
 def daily_returns_from(bars: DataFrame, from_dates: DataFrame) -> DataFrame:
     """Daily-return rows dated on or after each ticker's ``from_date`` (only the previous close
     is needed from earlier history)."""
     part = daily_returns(history_for_update(bars, from_dates, lookback=1))
-    return part.join(from_dates, "ticker").where(F.col("date") >= F.col("from_date")).drop("from_date")
+    return (part.join(from_dates, "ticker").where(F.col("date") >= F.col("from_date"))
+            .select(*part.columns))
 
 
 def extend_rolling_metrics(bars: DataFrame, stored: DataFrame, since: dt.date) -> DataFrame:
@@ -54,7 +56,8 @@ def extend_rolling_metrics(bars: DataFrame, stored: DataFrame, since: dt.date) -
     tickers = bars.select("ticker").distinct()
     from_dates = tickers.select("ticker", F.date_add(F.lit(since), 1).alias("from_date"))
     new_rows = rolling_metrics_from(bars, from_dates)
-    return new_rows.join(stored.select("ticker", "date"), ["ticker", "date"], "left_anti")
+    return (new_rows.join(stored.select("ticker", "date"), ["ticker", "date"], "left_anti")
+            .select(*new_rows.columns))
 
 
 def append_new_metrics(spark: SparkSession, bars: DataFrame, stored_path: str, since: dt.date) -> DataFrame:
