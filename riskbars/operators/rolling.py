@@ -11,8 +11,8 @@ give the same values in time linear in the rows:
 * the sample standard deviation of log returns (4-place values, so exact
   integers in units of 0.0001) comes from exact integer running sums of the
   values and their squares, with one ``sqrt`` in double at the end;
-* the rolling maximum is the larger of two overlapping power-of-two windows,
-  each built by doubling with ``lag``.
+* the rolling maximum over n rows is the greatest of a short sliding maximum
+  (about sqrt(n) rows) taken at about sqrt(n) lags.
 
 Every step uses the ticker/date window of ``returns``, so the whole chain runs
 after the return calculation without another exchange or sort.
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskbars.functions import decimal_type, pct, round_half_up
-from riskbars.operators.returns import series_window, with_returns
+from riskbars.operators.returns import series_window, trailing, with_returns
 
 ROLLING_COLUMNS = [
     "date", "ticker", "company_name", "close_price", "daily_return_pct", "log_return_pct",
@@ -46,17 +46,20 @@ def _lag(col: str, n: int, default=None) -> Column:
 
 
 def with_rolling_max(df: DataFrame, col: str, rows: int, out: str) -> DataFrame:
-    """Add ``out`` = max of ``col`` over the current row and up to ``rows - 1`` earlier rows."""
-    span, step = 1, f"_{out}_1"
-    df = df.withColumn(step, F.col(col))
-    while span * 2 <= rows:
-        nxt = f"_{out}_{span * 2}"
-        df = df.withColumn(nxt, F.greatest(F.col(step), _lag(step, span)))
-        span, step = span * 2, nxt
-    tail = rows - span
-    result = F.greatest(F.col(step), _lag(step, tail)) if tail else F.col(step)
-    helpers = [c for c in df.columns if c.startswith(f"_{out}_")]
-    return df.withColumn(out, result).drop(*helpers)
+    """Add ``out`` = max of ``col`` over the current row and up to ``rows - 1`` earlier rows.
+
+    A short sliding max over ``b`` rows (b about sqrt(rows)) is computed first; the
+    long window is the greatest of that short max at lags 0, b, 2b, ... and
+    ``rows - b``, whose blocks together cover exactly the long window.  That is
+    about 2 * sqrt(rows) comparisons per row instead of ``rows``, in two window steps.
+    """
+    block = max(1, math.isqrt(rows - 1) + 1) if rows > 1 else 1
+    short = f"_{out}_short"
+    df = df.withColumn(short, F.max(col).over(trailing(block)))
+    offsets = sorted(set(range(0, rows - block + 1, block)) | {rows - block})
+    terms = [F.col(short) if k == 0 else _lag(short, k) for k in offsets]
+    longest = terms[0] if len(terms) == 1 else F.greatest(*terms)
+    return df.withColumn(out, longest).drop(short)
 
 
 def with_rolling(returns: DataFrame, vol_windows: Sequence[int] = (30, 60, 90),
