@@ -200,3 +200,30 @@ def _unpivot(one_row: DataFrame, names: Sequence[str]) -> DataFrame:
     return one_row.select(F.explode(F.array(*[
         F.struct(F.lit(n).alias("invariant"), F.col(n).cast("bigint").alias("violations")) for n in names
     ])).alias("r")).select("r.invariant", "r.violations")
+
+
+def check_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """NULL counts of the given columns, one row per column, from a single pass."""
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+    return counts.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("nulls")) for c in columns
+    ])).alias("r")).select("r.column_name", "r.nulls")
+
+
+def check_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Key values (without NULLs) that occur more than once, with their count."""
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return df.where(present).groupBy(*keys).count().where(F.col("count") > 1)
+
+
+def check_between(df: DataFrame, column: str, min_value=None, max_value=None, strictly: bool = False) -> DataFrame:
+    """Rows whose value lies outside the range; NULL values pass."""
+    c = F.col(column)
+    inside = F.lit(True)
+    if min_value is not None:
+        inside = inside & ((c > min_value) if strictly else (c >= min_value))
+    if max_value is not None:
+        inside = inside & ((c < max_value) if strictly else (c <= max_value))
+    return df.where(c.isNotNull() & ~inside)

@@ -134,3 +134,21 @@ def index_risk_return_summary(index_bars: DataFrame, as_of: dt.date) -> DataFram
     return (summarize(index_bars, as_of, name_field="index_name", vol_windows=(30,))
             .withColumnRenamed("last_name", "index_name")
             .select(*INDEX_SUMMARY_COLUMNS))
+
+
+def rank_bars(bars: DataFrame) -> DataFrame:
+    """Number each ticker's bars from the oldest (``rn_asc``) and the newest (``rn_desc``) and
+    add the series length (``total_rows``), in one pass over the ticker window."""
+    rn = F.row_number().over(series_window())
+    total = F.count(F.lit(1)).over(Window.partitionBy("ticker"))
+    return (bars.withColumns({"rn_asc": rn, "total_rows": total})
+            .withColumn("rn_desc", F.col("total_rows") - F.col("rn_asc") + 1))
+
+
+def price_endpoints(bars: DataFrame) -> DataFrame:
+    """Per ticker: first and last date and close, and the calendar days between them."""
+    return (bars.groupBy("ticker")
+            .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+                 F.min_by("close_price", "date").alias("first_close"),
+                 F.max_by("close_price", "date").alias("last_close"))
+            .withColumn("days_in_period", F.datediff("last_date", "first_date").cast("bigint")))

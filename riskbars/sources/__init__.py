@@ -1,7 +1,7 @@
 """Table readers under fixed schemas, and the sinks that write tables."""
 
 from riskbars.sources.sinks import (
-    append_table, materialize, publish_view, replace_table, write_partitioned,
+    append_table, combine_batches, materialize, publish_view, replace_table, write_partitioned,
 )
 from riskbars.sources.tables import (
     read_bars, read_feed, read_optional, read_sectors, read_sectors_csv, read_table,
@@ -9,7 +9,7 @@ from riskbars.sources.tables import (
 )
 
 __all__ = [
-    "append_table", "materialize", "publish_view", "read_bars", "read_feed", "read_optional",
+    "append_table", "combine_batches", "materialize", "publish_view", "read_bars", "read_feed", "read_optional",
     "read_sectors", "read_sectors_csv", "read_table", "read_universe", "replace_table",
     "table_path", "write_partitioned",
 ]

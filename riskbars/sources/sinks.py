@@ -57,3 +57,15 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a dataset to SQL under ``name`` without storing it."""
     df.createOrReplaceTempView(name)
     return df
+
+
+def combine_batches(batches: list[DataFrame], schema: T.StructType) -> DataFrame:
+    """Concatenate per-symbol batches by column name, keeping duplicates; no batches gives
+    an empty DataFrame of ``schema``."""
+    from functools import reduce
+
+    from pyspark.sql import SparkSession
+
+    if not batches:
+        return SparkSession.getActiveSession().createDataFrame([], schema)
+    return reduce(lambda a, b: a.unionByName(b), [b.to(schema) for b in batches])
