@@ -37,11 +37,13 @@ ROLLING_COLUMNS = [
 ]
 
 
-def _running(expr: Column) -> Column:
+def running(expr: Column) -> Column:
+    """``expr`` over the ticker's rows from its first up to the current one (an O(1) update per row)."""
     return expr.over(series_window().rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
-def _lag(col: str, n: int, default=None) -> Column:
+def lagged(col: str, n: int, default=None) -> Column:
+    """``col`` of the ticker's row ``n`` rows earlier (``default`` before the first)."""
     return F.lag(col, n, default).over(series_window())
 
 
@@ -57,7 +59,7 @@ def with_rolling_max(df: DataFrame, col: str, rows: int, out: str) -> DataFrame:
     short = f"_{out}_short"
     df = df.withColumn(short, F.max(col).over(trailing(block)))
     offsets = sorted(set(range(0, rows - block + 1, block)) | {rows - block})
-    terms = [F.col(short) if k == 0 else _lag(short, k) for k in offsets]
+    terms = [F.col(short) if k == 0 else lagged(short, k) for k in offsets]
     longest = terms[0] if len(terms) == 1 else F.greatest(*terms)
     return df.withColumn(out, longest).drop(short)
 
@@ -76,25 +78,25 @@ def with_rolling(returns: DataFrame, vol_windows: Sequence[int] = (30, 60, 90),
     units = F.round(F.col("log_return_pct") * 10000.0).cast("bigint")
     df = returns.withColumns({
         "_x": units,
-        "_rn": _running(F.count(F.lit(1))),
+        "_rn": running(F.count(F.lit(1))),
     }).withColumns({
-        "_s1": _running(F.sum("_x")),
-        "_s2": _running(F.sum(F.col("_x") * F.col("_x"))),
-        "_c": _running(F.count("_x")),
-        "_sp": _running(F.sum("close_price")),
+        "_s1": running(F.sum("_x")),
+        "_s2": running(F.sum(F.col("_x") * F.col("_x"))),
+        "_c": running(F.count("_x")),
+        "_sp": running(F.sum("close_price")),
     })
     annualize = math.sqrt(periods_per_year)
     cols = {}
     for n in vol_windows:
-        s1 = F.col("_s1") - _lag("_s1", n, 0)
-        s2 = F.col("_s2") - _lag("_s2", n, 0)
-        cnt = F.col("_c") - _lag("_c", n, 0)
+        s1 = F.col("_s1") - lagged("_s1", n, 0)
+        s2 = F.col("_s2") - lagged("_s2", n, 0)
+        cnt = F.col("_c") - lagged("_c", n, 0)
         numerator = (cnt * s2 - s1 * s1).cast("double")
         variance = numerator / (cnt * (cnt - 1)).cast("double")
         std = F.sqrt(variance) / 10000.0
         cols[f"volatility_{n}d"] = F.when(cnt >= 2, round_half_up(std * annualize, 4))
     for n in sma_windows:
-        total = F.col("_sp") - F.coalesce(_lag("_sp", n), F.lit(0).cast(T.DecimalType(1, 0)))
+        total = F.col("_sp") - F.coalesce(lagged("_sp", n), F.lit(0).cast(T.DecimalType(1, 0)))
         count = F.least(F.col("_rn"), F.lit(n)).cast(T.DecimalType(10, 0))
         cols[f"sma_{n}d"] = F.round(F.try_divide(total, count), 4).cast(decimal_type(4))
     df = with_rolling_max(df.withColumns(cols), "close_price", high_window, "high_52w")

@@ -457,3 +457,10 @@ def stream_rolling_metrics(spark: SparkSession, root: str, out: str | None = Non
 
     targets = _stream(spark, root, out, "stream_metrics", returns=False, metrics=True)
     return spark.read.parquet(targets.metrics).select(*ROLLING_COLUMNS)
+
+
+def beta_to_index(spark: SparkSession, root: str, index_ticker: str = "^ALPX", window: int = 60) -> DataFrame:
+    """Rolling beta and correlation of each stock's log returns against the main index's."""
+    from riskbars.operators.beta import rolling_beta
+
+    return rolling_beta(stock_bars(spark, root), index_bars(spark, root), index_ticker, window)
