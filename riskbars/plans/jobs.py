@@ -56,10 +56,10 @@ def _publish(df: DataFrame, out: str | None, name: str, partition_by: Sequence[s
     """Overwrite table ``name`` under ``out`` (a fresh run folder if None) and read it back."""
     folder = out or run_folder(df.sparkSession, name)
     path = f"{folder}/{name}"
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

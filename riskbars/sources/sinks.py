@@ -49,8 +49,12 @@ def replace_table(df: DataFrame, path: str, schema: T.StructType | None = None,
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write a folder with one sub-folder per value of ``partition_by``, replacing it."""
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    """Write a folder with one sub-folder per value of ``partition_by``, replacing it.
+
+    The rebalance hint sizes the write tasks by bytes, so each value gets a few
+    files of reasonable size instead of one small file per task.
+    """
+    df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

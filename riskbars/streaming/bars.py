@@ -73,8 +73,15 @@ def _month(col: str = "date"):
 
 
 def _overwrite_months(rows: DataFrame, path: str) -> None:
-    (rows.withColumn(PARTITION, _month()).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path))
+    """Replace exactly the month partitions present in ``rows``.
+
+    The rebalance hint lets adaptive execution size the write tasks by bytes, so a
+    month is written as a few files of reasonable size rather than one small file
+    per task, and a very large month is still split over several tasks.
+    """
+    monthly = rows.withColumn(PARTITION, _month()).hint("rebalance", PARTITION)
+    (monthly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PARTITION).parquet(path))
 
 
 def read_month_table(spark: SparkSession, path: str, schema) -> DataFrame | None:
@@ -106,7 +113,7 @@ def upsert_from_dates(spark: SparkSession, path: str, rows: DataFrame, from_date
     """Replace, for each (ticker, from_date), all rows of that ticker dated on or after
     ``from_date`` with ``rows``; rows that are no longer produced disappear."""
     batch = materialize(rows.to(schema))
-    ranges = materialize(from_dates)
+    ranges = from_dates
     first = ranges.agg(F.min("from_date")).first()[0]
     if first is None:
         return
