@@ -22,13 +22,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskbars import schemas
 from riskbars.functions import local_date, normalize_ticker
 from riskbars.operators.cleaning import clean_prices
-from riskbars.operators.incremental import daily_returns_from, rolling_metrics_from
+from riskbars.operators.incremental import LOOKBACK_BARS, daily_returns_from, rolling_metrics_from
 from riskbars.operators.joins import fits_broadcast
 from riskbars.sources.sinks import materialize
 from riskbars.sources.tables import read_optional
@@ -126,6 +126,28 @@ def upsert_from_dates(spark: SparkSession, path: str, rows: DataFrame, from_date
     _overwrite_months(materialize(merged), path)
 
 
+def recent_prices(spark: SparkSession, path: str, from_dates: DataFrame) -> DataFrame:
+    """Price rows of the changed tickers that a recomputation from ``from_dates`` needs.
+
+    Only (ticker, date) of the whole table is read to find, per ticker, the date of
+    the earliest of the last ``LOOKBACK_BARS`` bars before its ``from_date``; full
+    rows are then read from that month on, so the month partitions before it are
+    pruned.
+    """
+    table = read_month_table(spark, path, schemas.RAW_DAILY_PRICES)
+    keys = (table.select(normalize_ticker("ticker").alias("ticker"), "date").join(from_dates, "ticker")
+            .where(F.col("date") < F.col("from_date")))
+    newest_first = Window.partitionBy("ticker").orderBy(F.col("date").desc())
+    reach = (keys.withColumn("_back", F.row_number().over(newest_first))
+             .where(F.col("_back") <= LOOKBACK_BARS).agg(F.min("date")).first()[0])
+    start = from_dates.agg(F.min("from_date")).first()[0]
+    first = min(d for d in (reach, start) if d is not None) if (reach or start) else None
+    rows = spark.read.schema(schemas.RAW_DAILY_PRICES).parquet(path)
+    if first is not None:
+        rows = spark.read.parquet(path).where(F.col(PARTITION) >= first.strftime("%Y-%m"))
+    return rows.select(*schemas.RAW_DAILY_PRICES.fieldNames())
+
+
 @dataclass(frozen=True)
 class BarStreamTargets:
     """Where a bar stream writes: the price table and, optionally, returns and metrics."""
@@ -143,7 +165,7 @@ def _apply_batch(spark: SparkSession, targets: BarStreamTargets, batch: DataFram
     # Every delivered bar, valid or not, may change or withdraw rows from its date on.
     from_dates = materialize(batch.groupBy(normalize_ticker("ticker").alias("ticker"))
                              .agg(F.min("date").alias("from_date")))
-    bars = clean_prices(read_month_table(spark, targets.prices, schemas.RAW_DAILY_PRICES))
+    bars = clean_prices(recent_prices(spark, targets.prices, from_dates))
     if targets.returns:
         rows = daily_returns_from(bars, from_dates)
         upsert_from_dates(spark, targets.returns, rows, from_dates, rows.schema)
