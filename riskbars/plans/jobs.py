@@ -464,3 +464,31 @@ def beta_to_index(spark: SparkSession, root: str, index_ticker: str = "^ALPX", w
     from riskbars.operators.beta import rolling_beta
 
     return rolling_beta(stock_bars(spark, root), index_bars(spark, root), index_ticker, window)
+
+
+INDEX_ROLLING_COLUMNS = [
+    "date", "ticker", "index_name", "close_price", "daily_return_pct", "log_return_pct",
+    "volatility_30d", "volatility_60d", "volatility_90d", "sma_30d", "sma_90d", "high_52w",
+    "drawdown_from_52w_high_pct",
+]
+
+
+def index_rolling_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Rolling volatility, averages, 52-week high and drawdown of each market index, by the
+    same rules as for stocks (each index's first bar never enters a window)."""
+    from riskbars.operators.returns import with_returns
+    from riskbars.operators.rolling import with_rolling
+
+    return with_rolling(with_returns(index_bars(spark, root))).select(*INDEX_ROLLING_COLUMNS)
+
+
+def sector_daily_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Equal-weighted mean daily return per sector and trading date over the daily mart's stock
+    rows (exact mean, 4 places); unknown tickers form the NULL sector."""
+    from riskbars.functions import decimal_type, exact_mean
+
+    rows = stock_performance(spark, root).where(
+        (F.col("row_type") == "stock") & F.col("daily_return_pct").isNotNull())
+    return (rows.groupBy("sector", "date")
+            .agg(F.count(F.lit(1)).alias("stocks"),
+                 exact_mean("daily_return_pct", 4).cast(decimal_type(4)).alias("mean_daily_return_pct")))
