@@ -160,18 +160,23 @@ def missing_weekday_bars(bars: DataFrame, universe: DataFrame) -> DataFrame:
     traded but it has no bar.
 
     The trading calendar of a zone is every date on which any of its stocks has a
-    bar; it is bounded by the number of zones times calendar days, so it is
-    broadcast to the per-stock date ranges.
+    bar; its days are numbered in order.  Each bar gets its day number, and only
+    the gaps between consecutive bars of a stock are expanded into the days they
+    skip, so the work is proportional to the bars plus the missing days.  The
+    calendar is bounded by zones times calendar days and joins by broadcast.
     """
     zones = bounded_broadcast(universe.select("ticker", "exchange_tz"))
     zoned = bars.select("ticker", "date").join(zones, "ticker")
-    calendar = bounded_broadcast(zoned.select("exchange_tz", F.col("date").alias("day")).distinct())
-    ranges = zoned.groupBy("ticker", "exchange_tz").agg(F.min("date").alias("_first"),
-                                                        F.max("date").alias("_last"))
-    expected = ranges.join(calendar, (ranges["exchange_tz"] == calendar["exchange_tz"])
-                           & (calendar["day"] > ranges["_first"]) & (calendar["day"] < ranges["_last"]))
-    expected = expected.select("ticker", F.col("day").alias("date"), ranges["exchange_tz"])
-    return expected.join(bars.select("ticker", "date"), ["ticker", "date"], "left_anti")
+    calendar = (zoned.select("exchange_tz", "date").distinct()
+                .withColumn("day_no", F.row_number().over(Window.partitionBy("exchange_tz").orderBy("date"))))
+    calendar = bounded_broadcast(calendar)
+    numbered = zoned.join(calendar, ["exchange_tz", "date"])
+    prev = F.lag("day_no").over(Window.partitionBy("ticker").orderBy("date"))
+    gaps = (numbered.withColumn("_prev", prev)
+            .where(F.col("day_no") - F.col("_prev") > 1)
+            .select("ticker", "exchange_tz",
+                    F.explode(F.sequence(F.col("_prev") + 1, F.col("day_no") - 1)).alias("day_no")))
+    return gaps.join(calendar, ["exchange_tz", "day_no"]).select("ticker", "date", "exchange_tz")
 
 
 def symbols_without_sector(bars: DataFrame, sectors: DataFrame) -> DataFrame:

@@ -82,3 +82,28 @@ def test_local_date_independent_of_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == dt.date(2024, 3, 5)
+
+
+def test_pct_matches_decimal_arithmetic_on_random_values(spark):
+    import random
+    from decimal import ROUND_HALF_UP
+
+    rng = random.Random(5)
+    nine = Decimal("0.000000001")
+    rows = []
+    for _ in range(400):
+        a = Decimal(rng.randint(-10**13, 10**13)) * nine
+        b = Decimal(rng.randint(1, 10**13)) * nine
+        rows.append((a, b))
+    df = spark.createDataFrame(rows, "a decimal(20,9), b decimal(20,9)")
+    got = df.select("a", "b", pct(F.col("a"), F.col("b"), 4).alias("p4"), pct(F.col("a"), F.col("b"), 2).alias("p2")).collect()
+
+    def expected(a, b, places):
+        q = (a / b).quantize(nine, rounding=ROUND_HALF_UP) if b else None
+        return None if q is None else (q * 100).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP)
+
+    import decimal
+    with decimal.localcontext() as ctx:
+        ctx.prec = 60
+        for r in got:
+            assert (r.p4, r.p2) == (expected(r.a, r.b, 4), expected(r.a, r.b, 2))
