@@ -282,9 +282,12 @@ def run_data_tests(spark: SparkSession, root: str, out: str | None = None,
 
 def data_test_failures(spark: SparkSession, root: str, out: str | None = None,
                        as_of: dt.date = AS_OF) -> DataFrame:
-    """Write the rows behind each failing data test beside the test results."""
-    rows = quality.data_test_failures(_test_datasets(spark, root, as_of))
-    return _publish(rows, out, "data_test_failures")
+    """Write the rows behind each failing data test beside the test results (both tables in
+    one folder) and return the failing rows."""
+    folder = out or run_folder(spark, "data_tests")
+    datasets = _test_datasets(spark, root, as_of)
+    _publish(quality.run_data_tests(datasets), folder, "data_test_results")
+    return _publish(quality.data_test_failures(datasets), folder, "data_test_failures")
 
 
 def check_source_freshness(spark: SparkSession, root: str, now: dt.datetime = NOW) -> DataFrame:
