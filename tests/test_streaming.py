@@ -74,3 +74,37 @@ def test_stream_matches_batch_through_revisions_and_restarts(spark, scratch):
     spark.createDataFrame(withdrawn, schemas.FEED_BARS).coalesce(1).write.parquet(f"{landing}/part=3")
     run_and_check(first + later + withdrawn)
     run_and_check(first + later + withdrawn)
+
+
+def test_stream_recovers_from_a_batch_that_failed_half_applied(spark, scratch, monkeypatch):
+    import riskbars.streaming.bars as bars_module
+
+    universe = spark.createDataFrame(UNIVERSE, schemas.UNIVERSE)
+    days = weekdays(dt.date(2023, 1, 2), 200)
+    t1 = dt.datetime(2024, 3, 1, 17, tzinfo=UTC)
+    rows = deliveries(days, "AAA", 8, 1, t1) + deliveries(days[:150], "BBB", 9, 2, t1)
+    landing = f"{scratch}/landing"
+    spark.createDataFrame(rows, schemas.FEED_BARS).coalesce(1).write.parquet(f"{landing}/part=1")
+    targets = BarStreamTargets(prices=f"{scratch}/prices", returns=f"{scratch}/returns", metrics=f"{scratch}/metrics")
+    checkpoint = f"{scratch}/checkpoint"
+
+    original = bars_module.upsert_from_dates
+
+    def fail_after_prices(*args, **kwargs):
+        raise RuntimeError("stopped while applying the batch")
+
+    monkeypatch.setattr(bars_module, "upsert_from_dates", fail_after_prices)
+    query = run_bar_stream(spark, f"{landing}/", universe, targets, checkpoint)
+    try:
+        query.awaitTermination()
+    except Exception:
+        pass
+    assert query.exception() is not None
+    monkeypatch.setattr(bars_module, "upsert_from_dates", original)
+    run_bar_stream(spark, f"{landing}/", universe, targets, checkpoint).awaitTermination()
+
+    prices, returns, metrics = expected(spark, spark.createDataFrame(rows, schemas.FEED_BARS), universe)
+    assert same(read_month_table(spark, targets.prices, schemas.RAW_DAILY_PRICES), prices,
+                schemas.RAW_DAILY_PRICES.fieldNames()) is True
+    assert same(spark.read.parquet(targets.returns), returns, DAILY_RETURN_COLUMNS) is True
+    assert same(spark.read.parquet(targets.metrics), metrics, ROLLING_COLUMNS) is True
