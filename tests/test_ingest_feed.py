@@ -168,3 +168,41 @@ def test_backfill_new_symbols(spark, feed, universe, scratch):
     got = ingest.backfill_new_symbols(spark, feed, universe, target, stamp).collect()
     assert [(r.ticker, r.date, r.company_name) for r in got] == [("NEW.SW", D(2023, 6, 1), "Newcomer AG")]
     assert ingest.backfill_new_symbols(spark, feed, universe, target, stamp).count() == 0
+
+
+def test_stage_feed_matches_brute_force_on_random_deliveries(spark):
+    import random
+
+    rng = random.Random(21)
+    zones = {"T1": "Europe/Zurich", "T2": "America/New_York", "T3": "Asia/Tokyo"}
+    universe = spark.createDataFrame([(t, f"Name {t}", "stock", z) for t, z in zones.items()], schemas.UNIVERSE)
+    rows = []
+    for _ in range(600):
+        ticker = rng.choice(list(zones) + ["UNKNOWN"])
+        day = D(2024, 1, 1) + dt.timedelta(days=rng.randint(0, 20))
+        zone = ZoneInfo(zones.get(ticker, "UTC"))
+        ts = dt.datetime.combine(day, dt.time(), zone).astimezone(UTC)
+        fetch = rng.randint(1, 40)
+        # rows equal in Date and fetch_id are copies, as landed deliveries are
+        landed = dt.datetime(2024, 2, 1, tzinfo=UTC) + dt.timedelta(hours=fetch % 6)
+        pick = random.Random(hash((fetch, day.toordinal())))
+        close = pick.choice([None, float("nan"), round(pick.uniform(1, 100), 3)])
+        rows.append((ts, close, close, close, close, fetch % 10, 0.0, 0.0, ticker, fetch, landed))
+    hot = rows[0]
+    rows += [hot] * 2000                            # one bar delivered many times over
+    feed = spark.createDataFrame(rows, schemas.FEED_BARS)
+    got = {(r.ticker, r.date): (r.fetched_at, r.deliveries, r.close) for r in feeds.stage_feed(feed, universe).collect()}
+
+    groups = {}
+    for r in rows:
+        if r[8] not in zones:
+            continue
+        local = r[0].astimezone(ZoneInfo(zones[r[8]])).date()
+        groups.setdefault((r[8], local), []).append(r)
+    assert set(got) == set(groups)
+    for key, members in groups.items():
+        best = max(members, key=lambda r: (r[10], r[9]))
+        fetched_at, deliveries, close = got[key]
+        assert deliveries == len(members)
+        assert fetched_at.replace(tzinfo=UTC) == best[10]
+        assert (close is None and best[4] is None) or (close != close and best[4] != best[4]) or close == best[4]
