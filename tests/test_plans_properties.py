@@ -96,3 +96,17 @@ def test_top_k_keeps_k_rows(spark):
     got = top_k(df, [F.col("v").desc(), F.col("ticker").asc()], 4).collect()
     assert [(r.ticker, r["rank"]) for r in sorted(got, key=lambda r: r["rank"])] == [
         ("T13", 1), ("T20", 2), ("T27", 3), ("T34", 4)]
+
+
+@pytest.mark.parametrize("name", ["rolling_metrics", "stock_performance", "risk_return_summary", "top_movers",
+                                  "missing_weekday_bars", "load_history", "beta_to_index"])
+def test_no_window_spans_the_whole_table(spark, data_dir, name):
+    import re
+
+    plan = plan_text(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    windows = [line for line in plan.splitlines() if re.search(r"\bWindow \[", line)]
+    assert windows
+    for line in windows:
+        # WindowExec prints: Window [expressions], [partition keys], [order keys]
+        parts = re.findall(r"\], \[([^\]]*)\]", line)
+        assert parts and parts[0].strip(), line
