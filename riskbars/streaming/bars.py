@@ -90,6 +90,15 @@ def read_month_table(spark: SparkSession, path: str, schema) -> DataFrame | None
     return None if df is None else df.select(*schema.fieldNames())
 
 
+def read_months_from(spark: SparkSession, path: str, schema, first) -> DataFrame | None:
+    """Rows of a month-partitioned table from the month of date ``first`` on, read with
+    partition pruning; None if the table does not exist yet."""
+    if read_optional(spark, path, schema) is None:
+        return None
+    months = spark.read.parquet(path).where(F.col(PARTITION) >= first.strftime("%Y-%m"))
+    return months.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
 def upsert_by_keys(spark: SparkSession, path: str, rows: DataFrame, schema) -> None:
     """Replace the rows of every (ticker, date) in ``rows``; other rows stay.
 
@@ -99,10 +108,9 @@ def upsert_by_keys(spark: SparkSession, path: str, rows: DataFrame, schema) -> N
     first = batch.agg(F.min("date")).first()[0]
     if first is None:
         return
-    current = read_month_table(spark, path, schema)
+    touched = read_months_from(spark, path, schema, first)
     merged = batch
-    if current is not None:
-        touched = current.where(F.col("date") >= F.trunc(F.lit(first), "month"))
+    if touched is not None:
         kept = touched.join(batch.select("ticker", "date"), ["ticker", "date"], "left_anti")
         merged = kept.unionByName(batch)
     _overwrite_months(materialize(merged), path)
@@ -117,10 +125,9 @@ def upsert_from_dates(spark: SparkSession, path: str, rows: DataFrame, from_date
     first = ranges.agg(F.min("from_date")).first()[0]
     if first is None:
         return
-    current = read_month_table(spark, path, schema)
+    touched = read_months_from(spark, path, schema, first)
     merged = batch
-    if current is not None:
-        touched = current.where(F.col("date") >= F.trunc(F.lit(first), "month"))
+    if touched is not None:
         stale = touched.join(ranges, "ticker").where(F.col("date") >= F.col("from_date")).select("ticker", "date")
         merged = touched.join(stale, ["ticker", "date"], "left_anti").unionByName(batch)
     _overwrite_months(materialize(merged), path)
@@ -141,11 +148,10 @@ def recent_prices(spark: SparkSession, path: str, from_dates: DataFrame) -> Data
     reach = (keys.withColumn("_back", F.row_number().over(newest_first))
              .where(F.col("_back") <= LOOKBACK_BARS).agg(F.min("date")).first()[0])
     start = from_dates.agg(F.min("from_date")).first()[0]
-    first = min(d for d in (reach, start) if d is not None) if (reach or start) else None
-    rows = spark.read.schema(schemas.RAW_DAILY_PRICES).parquet(path)
-    if first is not None:
-        rows = spark.read.parquet(path).where(F.col(PARTITION) >= first.strftime("%Y-%m"))
-    return rows.select(*schemas.RAW_DAILY_PRICES.fieldNames())
+    known = [d for d in (reach, start) if d is not None]
+    if not known:
+        return table
+    return read_months_from(spark, path, schemas.RAW_DAILY_PRICES, min(known))
 
 
 @dataclass(frozen=True)
@@ -157,7 +163,6 @@ class BarStreamTargets:
     metrics: str | None = None
 
 
-
 def _apply_batch(spark: SparkSession, targets: BarStreamTargets, batch: DataFrame) -> None:
     upsert_by_keys(spark, targets.prices, batch, schemas.RAW_DAILY_PRICES)
     if not (targets.returns or targets.metrics):
