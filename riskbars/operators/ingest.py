@@ -92,10 +92,12 @@ def resume_incremental_load(spark: SparkSession, feed: DataFrame, universe: Data
     """Finish a load of ``load_time`` that may have stopped part-way.
 
     Rows stamped ``load_time`` are the interrupted attempt's (any subset of its
-    batch, possibly doubled).  The mark is taken without them, the batch is
-    rebuilt, and the table is replaced by its earlier rows plus each batch row
-    exactly once.  Earlier rows are unchanged; running it again changes nothing.
-    Returns the rows stamped ``load_time``.
+    batch, possibly doubled).  The mark is taken without them and the batch is
+    rebuilt.  If the attempt wrote nothing, the batch is appended; if the table
+    already holds each batch row exactly once, nothing changes; otherwise the
+    table is replaced by its earlier rows plus each batch row exactly once, which
+    rewrites the table.  Earlier rows are unchanged either way.  Returns the rows
+    stamped ``load_time``.
     """
     schema = SCHEMA_FOR_CLASS[asset_class]
     target = read_optional(spark, target_path, schema)
@@ -109,6 +111,16 @@ def resume_incremental_load(spark: SparkSession, feed: DataFrame, universe: Data
         if not content.isEmpty():
             append_table(content, target_path, schema)
         return content
+    batch = materialize(batch)
+    left = target.where(F.col("ingested_at") == stamp)
+    if left.isEmpty():
+        # Nothing was written before the stop: appending the batch completes the load.
+        if not batch.isEmpty():
+            append_table(batch, target_path, schema)
+        return batch
+    if left.exceptAll(batch).isEmpty() and batch.exceptAll(left).isEmpty():
+        # The table already holds every batch row exactly once.
+        return batch
     earlier = target.where(F.col("ingested_at") != stamp)
     content = replace_table(earlier.unionByName(batch), target_path, schema)
     return content.where(F.col("ingested_at") == stamp)

@@ -206,3 +206,14 @@ def test_stage_feed_matches_brute_force_on_random_deliveries(spark):
         assert deliveries == len(members)
         assert fetched_at.replace(tzinfo=UTC) == best[10]
         assert (close is None and best[4] is None) or (close != close and best[4] != best[4]) or close == best[4]
+
+
+def test_resume_without_leftovers_appends_the_batch(spark, feed, universe, scratch):
+    target = f"{scratch}/raw_daily_prices"
+    ingest.incremental_load(spark, feed, universe, target, D(2024, 1, 2), fetched(D(2024, 1, 2), 18))
+    before = spark.read.parquet(target).count()
+    stamp = fetched(D(2024, 1, 4), 18)
+    resumed = ingest.resume_incremental_load(spark, feed, universe, target, D(2024, 1, 4), stamp)
+    plain = ingest.select_batch(feed, universe, "stock", D(2024, 1, 3), D(2024, 1, 5), stamp)
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, plain.collect()))
+    assert spark.read.parquet(target).count() == before + plain.count()
