@@ -15,3 +15,15 @@ def test_job_matches_reference_sql(spark, data_dir, name, folder):
     assert not only_job and not only_ref, (
         f"{sum(only_job.values())} rows only from the job, e.g. {list(only_job)[:2]}; "
         f"{sum(only_ref.values())} rows only from SQL, e.g. {list(only_ref)[:2]}")
+
+
+@pytest.mark.parametrize("name", ["stage_feed", "load_history", "risk_summary_as_of", "check_source_freshness"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = getattr(jobs, name)(spark, f"{data_dir}/sf0.01")
+        only_job, only_ref = compare(df, name, f"{data_dir}/sf0.01")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert not only_job and not only_ref
