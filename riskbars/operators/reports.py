@@ -142,3 +142,35 @@ def stock_detail(spark: SparkSession, perf: DataFrame, ticker: str | None = None
     if end is not None:
         rows = rows.where(F.col("date") <= F.lit(end))
     return rows.select(*DETAIL_COLUMNS)
+
+
+EPISODE_COLUMNS = ["ticker", "episode", "peak_date", "trough_date", "end_date", "rows",
+                   "max_drawdown_pct", "recovered"]
+
+
+def drawdown_episodes(metrics: DataFrame) -> DataFrame:
+    """Each stock's drawdown episodes: from a row at its trailing 52-week high (drawdown 0)
+    up to the row before the next such row, kept when the drawdown went below 0.
+
+    ``trough_date`` is the first date of the deepest drawdown, ``recovered`` whether a
+    new trailing high followed.  The high is the 252-row trailing one, so an episode
+    can also end when an old peak leaves the window.  Episodes are numbered by a
+    running count on the ticker window, and one aggregation on the same partitioning
+    finishes them.
+    """
+    from riskbars.operators.rolling import running
+
+    at_high = F.when(F.col("drawdown_from_52w_high_pct") == 0, 1).otherwise(0)
+    numbered = metrics.withColumn("episode", running(F.sum(at_high)).cast("bigint"))
+    last = F.max("episode").over(Window.partitionBy("ticker"))
+    numbered = numbered.withColumn("_last_episode", last)
+    trough = F.min(F.struct(F.col("drawdown_from_52w_high_pct"), F.col("date")))
+    episodes = (numbered.where(F.col("episode") > 0)
+                .groupBy("ticker", "episode")
+                .agg(F.min("date").alias("peak_date"), F.max("date").alias("end_date"),
+                     F.count(F.lit(1)).alias("rows"), trough.alias("_trough"),
+                     F.first("_last_episode").alias("_last_episode")))
+    return (episodes.where(F.col("_trough.drawdown_from_52w_high_pct") < 0)
+            .select("ticker", "episode", "peak_date", F.col("_trough.date").alias("trough_date"), "end_date",
+                    "rows", F.col("_trough.drawdown_from_52w_high_pct").alias("max_drawdown_pct"),
+                    (F.col("episode") < F.col("_last_episode")).alias("recovered")))

@@ -495,3 +495,8 @@ def sector_daily_returns(spark: SparkSession, root: str) -> DataFrame:
     return (rows.groupBy("sector", "date")
             .agg(F.count(F.lit(1)).alias("stocks"),
                  exact_mean("daily_return_pct", 4).cast(decimal_type(4)).alias("mean_daily_return_pct")))
+
+
+def drawdown_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Each stock's drawdown episodes between trailing 52-week highs, with trough and depth."""
+    return reports.drawdown_episodes(rolling_metrics(spark, root))

@@ -175,3 +175,15 @@ def test_returns_span_dropped_rows(spark):
     rows = daily_returns(deduplicated_prices(raw)).collect()
     assert [(r.date, r.prev_close_price, r.daily_return_pct) for r in rows] == [
         (D(2024, 1, 4), Decimal("10.000000000"), Decimal("20.0000"))]
+
+
+def test_drawdown_episodes(spark):
+    from riskbars.operators.reports import drawdown_episodes
+
+    days = weekdays(D(2021, 1, 4), 12)
+    closes = [10, 11, 12, 9, 8, 10, 13, 13, 12, 11, 11, 12]
+    bars = deduplicated_prices(stock_rows(spark, [(d, "EP", float(c)) for d, c in zip(days, closes)]))
+    got = [tuple(r) for r in drawdown_episodes(rolling_metrics(bars)).orderBy("episode").collect()]
+    assert [(e[2], e[3], e[4], e[5], e[6], e[7]) for e in got] == [
+        (days[2], days[4], days[5], 4, Decimal("-33.3333"), True),
+        (days[7], days[9], days[11], 5, Decimal("-15.3846"), False)]
