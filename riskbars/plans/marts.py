@@ -8,7 +8,6 @@ summary.  Both start from deduplicated bars, so every (ticker, date) is unique.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -90,7 +89,3 @@ def stock_performance(bars: DataFrame, index_bars: DataFrame, sectors: DataFrame
     """The daily mart: stock rows stacked with index rows, told apart by ``row_type``."""
     return stock_rows(bars, index_bars, sectors, aliases).unionByName(index_rows(index_bars, aliases))
 
-
-def summary_mart(bars: DataFrame, sectors: DataFrame, as_of: dt.date) -> DataFrame:
-    """The per-stock risk and return summary (alias of the operator, for symmetry)."""
-    return risk_return_summary(bars, sectors, as_of)
