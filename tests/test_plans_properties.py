@@ -110,3 +110,15 @@ def test_no_window_spans_the_whole_table(spark, data_dir, name):
         # WindowExec prints: Window [expressions], [partition keys], [order keys]
         parts = re.findall(r"\], \[([^\]]*)\]", line)
         assert parts and parts[0].strip(), line
+
+
+def test_top_k_windows_limit_rows_before_the_shuffle(spark, data_dir):
+    from riskbars.operators.incremental import extend_rolling_metrics
+
+    root = f"{data_dir}/sf0.001"
+    movers = plan_text(jobs.top_movers(spark, root))
+    # a partial limit before the exchange and a final one after it, per direction
+    assert movers.count("WindowGroupLimit") == 4
+    bars = jobs.stock_bars(spark, root)
+    extend = plan_text(extend_rolling_metrics(bars, jobs.rolling_metrics(spark, root).limit(0), dt.date(2026, 12, 31)))
+    assert extend.count("WindowGroupLimit") == 2
