@@ -122,3 +122,10 @@ def test_top_k_windows_limit_rows_before_the_shuffle(spark, data_dir):
     bars = jobs.stock_bars(spark, root)
     extend = plan_text(extend_rolling_metrics(bars, jobs.rolling_metrics(spark, root).limit(0), dt.date(2026, 12, 31)))
     assert extend.count("WindowGroupLimit") == 2
+
+
+def test_dedupe_collapses_copies_before_the_shuffle(spark, data_dir):
+    plan = plan_text(jobs.stock_bars(spark, f"{data_dir}/sf0.001"))
+    lines = plan.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(ticker" in line)
+    assert any("partial_max" in line for line in lines[exchange:])   # the plan prints children below parents
