@@ -181,11 +181,16 @@ def _apply_batch(spark: SparkSession, targets: BarStreamTargets, batch: DataFram
 
 def run_bar_stream(spark: SparkSession, feed_path: str, universe: DataFrame, targets: BarStreamTargets,
                    checkpoint: str, max_files_per_trigger: int | None = None,
-                   available_now: bool = True, processing_time: str | None = None):
+                   available_now: bool = True, processing_time: str | None = None,
+                   state_partitions: int | None = None):
     """Start the stream and return its ``StreamingQuery``.
 
     With ``available_now`` the query processes everything landed so far and stops;
     otherwise it keeps running on ``processing_time`` triggers.
+
+    Streaming aggregations do not use adaptive execution, and their number of state
+    partitions is fixed when a query first starts.  It is ``state_partitions``,
+    by default one per core of the cluster; a restart keeps what the checkpoint holds.
     """
     rows = latest_deliveries(read_feed_stream(spark, feed_path, max_files_per_trigger), universe)
     writer = (rows.writeStream.outputMode("update")
@@ -195,4 +200,10 @@ def run_bar_stream(spark: SparkSession, feed_path: str, universe: DataFrame, tar
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
