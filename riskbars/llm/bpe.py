@@ -14,6 +14,7 @@ from __future__ import annotations
 import heapq
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 #: How byte-level vocabularies split text into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NO_MERGE = np.iinfo(np.int32).max
-SHORT = (8, 12, 16, 24, 40)
+#: Longest word in bytes whose parts are scanned for the lowest rank.
+SHORT = 48
 
 
 def _byte_characters() -> list[str]:
@@ -35,9 +37,13 @@ def _byte_characters() -> list[str]:
 
 
 class BytePairCodec:
-    """Encoder and decoder for one vocabulary, read from a ``tokenizer.json`` document."""
+    """Encoder and decoder for one vocabulary, read from a ``tokenizer.json`` document.
 
-    def __init__(self, document: str, cached_words: int = 400_000) -> None:
+    It is sent to tasks as that document; a Python worker builds it once and keeps the words it has met.
+    """
+
+    def __init__(self, document: str, cached_words: int = 600_000) -> None:
+        self.document = document
         spec = json.loads(document)
         vocabulary, merges = spec["model"]["vocab"], spec["model"]["merges"]
         characters = _byte_characters()
@@ -57,8 +63,8 @@ class BytePairCodec:
         self.cached_words = cached_words
         self.cache: dict[str, bytes] = {}
 
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"cache": {}}
+    def __reduce__(self) -> tuple:
+        return codec_of, (self.document,)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair of parts; ``NO_MERGE`` where they do not merge or one is missing."""
@@ -119,13 +125,13 @@ class BytePairCodec:
 
     def _learn(self, words: set[str]) -> None:
         """Put the ids of words not met before into the cache."""
-        unseen = [(w, w.encode()) for w in words]
-        for low, high in zip((0, *SHORT), SHORT):
-            group = [x for x in unseen if low < len(x[1]) <= high]
-            for k in range(0, len(group), 20_000):
-                some = group[k:k + 20_000]
-                self.cache.update(zip([w for w, _ in some], self._merge_short([b for _, b in some], high)))
-        self.cache.update((w, self._merge_long(b)) for w, b in unseen if len(b) > SHORT[-1])
+        ordered = sorted(words, key=len)
+        for k in range(0, len(ordered), 10_000):
+            some = ordered[k:k + 10_000]
+            raw = [w.encode() for w in some]
+            width = min(SHORT, max(map(len, raw)))
+            self.cache.update(zip(some, self._merge_short([b if len(b) <= width else b"" for b in raw], width)))
+            self.cache.update((w, self._merge_long(b)) for w, b in zip(some, raw) if len(b) > width)
 
     def _split(self, text: str) -> list[str]:
         """Words of a text, with added tokens kept whole."""
@@ -150,10 +156,16 @@ class BytePairCodec:
         return b"".join(map(self.tokens.__getitem__, known)).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=2)
+def codec_of(document: str) -> BytePairCodec:
+    """The codec of a ``tokenizer.json`` document, built once in each process."""
+    return BytePairCodec(document)
+
+
 def read_codec(path: str) -> BytePairCodec:
     """The codec of a ``tokenizer.json`` file that the driver can open."""
     with open(path, encoding="utf-8") as file:
-        return BytePairCodec(file.read())
+        return codec_of(file.read())
 
 
 def _portions(texts: pd.Series, characters: int = 1 << 20) -> Iterator[list[str | None]]:

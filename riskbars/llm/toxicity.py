@@ -24,28 +24,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TERM = re.compile(r"[^\W\d_]+")
-BEGINNING = 5
+#: Lengths of the beginnings of words that count as terms; they catch inflected and compound forms.
+BEGINNINGS = (4, 6)
 BLOCK = 64
 
 
-def terms(text: str | None) -> Counter:
-    """Words of a text in lower case with their counts, and beginnings of longer words marked ``-``."""
-    counts = Counter(TERM.findall((text or "").lower()))
-    for word, n in list(counts.items()):
-        if len(word) > BEGINNING:
-            counts[word[:BEGINNING] + "-"] += n
+def terms(text: str | None, known: dict[str, int] | None = None) -> Counter:
+    """Counts of the words of a text in lower case and of the beginnings of longer ones, marked ``-``.
+
+    With ``known``, only terms in it are counted.
+    """
+    counts: Counter = Counter()
+    for word, n in Counter(TERM.findall((text or "").lower())).items():
+        for term in (word, *[word[:k] + "-" for k in BEGINNINGS if len(word) > k]):
+            if known is None or term in known:
+                counts[term] += n
     return counts
 
 
 def _weights(text: str | None, number: dict[str, int], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Term numbers of a text and their TF-IDF weights, scaled to length one."""
-    counts = Counter(TERM.findall((text or "").lower()))
-    own: Counter = Counter()
-    for word, n in counts.items():
-        if word in number:
-            own[number[word]] += n
-        if len(word) > BEGINNING and (start := word[:BEGINNING] + "-") in number:
-            own[number[start]] += n
+    own = {number[term]: n for term, n in terms(text, number).items()}
     at = np.array(sorted(own), np.int64)
     weights = (1 + np.log(np.array([own[i] for i in at.tolist()], float))) * idf[at]
     return at, weights / max(np.sqrt((weights ** 2).sum()), 1e-12)
@@ -135,7 +134,7 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
-def fit(examples: DataFrame, most: int = 20_000, n_terms: int = 2_000, neighbours: int = 15) -> NearestExamples:
+def fit(examples: DataFrame, most: int = 10_000, n_terms: int = 2_000, neighbours: int = 15) -> NearestExamples:
     """Index labelled examples (``doc_id``, ``text``, ``toxic``); rows without a label are skipped.
 
     About ``most`` examples are used, drawn by a hash of their id.  Terms are those that occur in
