@@ -11,6 +11,7 @@ Null texts encode as no tokens.  Ids outside the vocabulary decode to nothing.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import json
 from collections.abc import Iterator
@@ -42,7 +43,7 @@ class BytePairCodec:
     It is sent to tasks as that document; a Python worker builds it once and keeps the words it has met.
     """
 
-    def __init__(self, document: str, cached_words: int = 600_000) -> None:
+    def __init__(self, document: str, cached_words: int = 250_000) -> None:
         self.document = document
         spec = json.loads(document)
         vocabulary, merges = spec["model"]["vocab"], spec["model"]["merges"]
@@ -168,7 +169,7 @@ def read_codec(path: str) -> BytePairCodec:
         return codec_of(file.read())
 
 
-def _portions(texts: pd.Series, characters: int = 1 << 20) -> Iterator[list[str | None]]:
+def _portions(texts: pd.Series, characters: int = 1 << 19) -> Iterator[list[str | None]]:
     """Consecutive texts of about ``characters`` together, so that few words are held at once."""
     portion, held = [], 0
     for text in texts:
@@ -198,3 +199,22 @@ def decode(ids: Column | str, codec: BytePairCodec) -> Column:
             yield pd.Series([None if x is None else codec.decode(np.asarray(x)) for x in rows], dtype=object)
 
     return texts(ids)
+
+
+def digest(text: Column | str, codec: BytePairCodec) -> Column:
+    """Struct column that fixes a text's tokens without holding them.
+
+    Its fields are n_tokens, ids_sha256 (of the decimal ids joined by commas) and
+    decoded_sha256 (of the text that the ids decode to).  Null counts as empty.
+    """
+    def summary(ids: np.ndarray) -> tuple[int, str, str]:
+        listed = ",".join(map(str, ids.tolist()))
+        return len(ids), *(hashlib.sha256(t.encode()).hexdigest() for t in (listed, codec.decode(ids)))
+
+    @F.pandas_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    def rows(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            found = [summary(ids) for portion in _portions(texts) for ids in codec.encode(portion)]
+            yield pd.DataFrame(found, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return rows(text)

@@ -70,11 +70,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def token_digests(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
     """Token count and digests of every document's token ids and of the text they decode to."""
     codec = bpe.read_codec(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    encoded = read(spark, root, "documents").select("doc_id", bpe.encode("text", codec).alias("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", codec), 256).alias("decoded_sha256"))
+    return read(spark, root, "documents").select("doc_id", bpe.digest("text", codec).alias("found")).select("doc_id", "found.*")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
