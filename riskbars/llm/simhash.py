@@ -167,7 +167,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4)
     roots = materialize(connected(near_links(codes.select("code"), distance)))
     joined = codes.join(roots.withColumnRenamed("node", "code"), "code")
     least = joined.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = codes.join(roots.join(least, "root").select(F.col("node").alias("code"), "component_id"), "code", "left")
+    linked = roots.join(least, "root").select(F.col("node").alias("code"), "component_id")
+    # Written out, so that both sides of the last join are shuffled and a very common fingerprint can be split.
+    groups = materialize(codes.join(linked, "code", "left"))
     return coded.join(groups, "code").select(
         "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"),
         F.coalesce("component_id", "first_id").alias("component_id"))
