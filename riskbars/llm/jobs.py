@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskbars.llm import (bpe, exact_dedup, language, mixing, neighbours, quality, secret_scan, sharding, simhash, toxicity)
+from riskbars.llm.examples import labelled_examples
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -25,15 +26,10 @@ def held_out(folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
 
 
-def _examples(docs: DataFrame, labels: DataFrame, label: str, withheld: Column) -> DataFrame:
-    known = labels.select("doc_id", label).filter(F.col(label).isNotNull())
-    return docs.select("doc_id", "text").join(known, "doc_id").filter(~withheld)
-
-
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, with its nearest labelled examples as evidence."""
     docs, withheld = read(spark, root, "documents"), held_out(3, 1)
-    examples = toxicity.fit(_examples(docs, read(spark, root, "labels"), "toxic", withheld))
+    examples = toxicity.fit(labelled_examples(docs, read(spark, root, "labels").filter(~withheld), "toxic"))
     scored = docs.select("doc_id", withheld.alias("held_out"), toxicity.score("text", examples).alias("found"))
     return scored.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.7).cast("int").alias("predicted"),
                          "found.evidence")
@@ -53,7 +49,7 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document."""
     docs, withheld = read(spark, root, "documents"), held_out(5, 0)
-    model = quality.fit(_examples(docs, read(spark, root, "labels"), "quality", withheld))
+    model = quality.fit(labelled_examples(docs, read(spark, root, "labels").filter(~withheld), "quality"))
     scored = docs.select("doc_id", withheld.alias("held_out"), quality.score("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 

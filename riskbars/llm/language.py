@@ -73,11 +73,13 @@ class Profiles:
 def fit_profiles(docs: DataFrame, per_language: int = 2_000, size: int = PROFILE_SIZE) -> Profiles:
     """Learn profiles from rows with ``doc_id``, ``text`` and ``lang``; rows lacking text or lang are skipped.
 
-    About ``per_language`` documents of each language are used, chosen by a hash of their id.
+    About ``per_language`` documents of each language are used, chosen by a hash of their id.  The
+    languages must be few enough for all their profiles to fit in a task.
     """
     labelled = docs.filter("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "lang", "text")
     share = labelled.groupBy("lang").agg((F.lit(per_language) / F.count("*")).alias("share"))
     drawn = F.pmod(F.xxhash64(F.lit("profile"), "doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000
+    # The shares are one row a language, far less than the profiles that every task holds later.
     schema = "lang string, gram bigint, n bigint"
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -89,7 +91,7 @@ def fit_profiles(docs: DataFrame, per_language: int = 2_000, size: int = PROFILE
                     n = np.bincount(place, np.concatenate(counts), len(gram)).astype(np.int64)
                     yield pd.DataFrame({"lang": lang, "gram": gram, "n": n})
 
-    sample = labelled.join(share, "lang").filter(drawn).select("lang", "text")
+    sample = labelled.join(F.broadcast(share), "lang").filter(drawn).select("lang", "text")
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     top = (sample.mapInPandas(counted, schema).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
            .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= size))

@@ -141,14 +141,12 @@ class AdditiveModel:
         return 1 / (1 + np.exp(-total))
 
 
-def fit(examples: DataFrame, most: int = 20_000) -> AdditiveModel:
+def fit(examples: DataFrame) -> AdditiveModel:
     """Learn from ``doc_id``, ``text`` and ``quality``; rows without a label are skipped.
 
-    About ``most`` examples are used, drawn by a hash of their id.
+    The measures of all examples are held on the driver.
     """
-    labelled = examples.filter("quality IS NOT NULL")
-    drawn = F.pmod(F.xxhash64(F.lit("quality"), "doc_id"), F.lit(1_000_000)) < most * 1_000_000 // max(labelled.count(), 1)
-    rows = (labelled.filter(drawn).select("doc_id", "quality", measured("text").alias("m"))
+    rows = (examples.filter("quality IS NOT NULL").select("doc_id", "quality", measured("text").alias("m"))
             .select("doc_id", "quality", "m.*").toPandas().sort_values("doc_id"))
     return AdditiveModel(rows[list(MEASURES)].to_numpy(float), rows["quality"].to_numpy(float))
 

@@ -134,16 +134,13 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
-def fit(examples: DataFrame, most: int = 10_000, n_terms: int = 2_000, neighbours: int = 15) -> NearestExamples:
-    """Index labelled examples (``doc_id``, ``text``, ``toxic``); rows without a label are skipped.
+def fit(examples: DataFrame, n_terms: int = 2_000, neighbours: int = 15) -> NearestExamples:
+    """Index labelled examples (``doc_id``, ``text``, ``toxic``), all of which are held on the driver as vectors.
 
-    About ``most`` examples are used, drawn by a hash of their id.  Terms are those that occur in
-    five examples or more and whose association with toxic ones is beyond chance
+    Rows without a label are skipped.  Terms are those that occur in five examples or more and whose association with toxic ones is beyond chance
     (likelihood ratio over 25), the strongest ``n_terms`` of them.
     """
-    labelled = examples.filter("toxic IS NOT NULL")
-    total = labelled.count()
-    drawn = labelled.filter(F.pmod(F.xxhash64(F.lit("example"), "doc_id"), F.lit(1_000_000)) < most * 1_000_000 // max(total, 1))
+    drawn = examples.filter("toxic IS NOT NULL")
 
     @F.pandas_udf("array<string>")
     def own_terms(texts: pd.Series) -> pd.Series:
