@@ -5,6 +5,8 @@ are left, and every vector of the table belongs to one leaf.  A query walks the
 first: a priority queue holds nodes by the largest inner product that their ball can hold, and
 the best is opened next until enough leaves are found.  How many are enough is calibrated: the
 number of leaves is widened until sample queries find the wanted share of their true neighbours.
+Each query also knows how near the sample's vectors in its leaves are; the nearest of all vectors there
+are at least as near, so leaves return nothing farther.
 
 Vectors that are equal are searched once and carry their smallest ids, as many as could be
 among the neighbours.  The vectors and the queries of a busy leaf are both cut into blocks, so
@@ -115,28 +117,26 @@ class KMeansTree:
 
 
 def _best(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` + 1 nearest vectors of a block for each query of a block, with all that tie with the last."""
+    """For each query of a block, the ``k`` + 1 nearest vectors of a block that reach the query's bound."""
     if not len(queries) or not len(vectors):
         return pd.DataFrame({"query_id": [], "ids": [], "score": []})
-    x, out = np.stack(vectors["vector"]), []
-    ids = vectors["ids"].to_numpy()
-    for query_id, q in zip(queries["query_id"], queries["target"]):
-        rough = x @ q
-        least = np.partition(rough, -k - 1)[-k - 1] if len(rough) > k else -np.inf
-        near = np.flatnonzero(rough >= least - 1e-9 * max(1.0, abs(least)))
-        exact = (x[near] * q).sum(1)
-        order = np.lexsort((np.array([ids[i][0] for i in near]), -exact))[:k + 1]
-        out += [(query_id, ids[near[i]], exact[i]) for i in order]
-    return pd.DataFrame(out, columns=["query_id", "ids", "score"])
-
-
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0.97, sample_values: int = 4_000_000,
-            leaf_vectors: int = 256) -> DataFrame:
+    q, x = np.stack(queries["target"]), np.stack(vectors["vector"])
+    bound, ids = queries["bound"].to_numpy(), vectors["ids"].to_numpy()
+    row, column = np.nonzero(q @ x.T >= (bound - 1e-9 * np.maximum(1.0, np.abs(bound)))[:, None])
+    score = np.concatenate([(q[row[i:i + 10_000]] * x[column[i:i + 10_000]]).sum(1) for i in range(0, len(row), 10_000)] or [[]])
+    order = np.lexsort((np.array([i[0] for i in ids])[column], -score, row))
+    row, column, score = row[order], column[order], score[order]
+    near = np.arange(len(row)) - np.searchsorted(row, row) <= k
+    return pd.DataFrame({"query_id": queries["query_id"].to_numpy()[row[near]], "ids": ids[column[near]], "score": score[near]})
+
+
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0.95, sample_values: int = 1_000_000,
+            leaf_vectors: int = 4096) -> DataFrame:
     """The ``k`` nearest of all ``vectors`` (``id``, ``vector``, see ``usable``) for those where ``is_query`` holds.
 
     Returns query_id, rank (from 1), vec_id and score, the inner product in double precision; ties
-    go to the smaller id, and a query is never its own neighbour.  The tree is fitted on about
-    ``sample_values`` numbers' worth of distinct vectors.
+    go to the smaller id, and a query is never its own neighbour.  The tree is fitted on distinct vectors
+    that hold about ``sample_values`` numbers, and has about 64 leaves or one for ``leaf_vectors`` vectors.
     """
     same = Window.partitionBy("vector").orderBy("id")
     distinct = materialize(vectors.withColumn("copy", F.row_number().over(same)).filter(F.col("copy") <= k + 1)
@@ -147,20 +147,27 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0
     most = max(1, sample_values // length)
     drawn = distinct.filter(F.pmod(F.xxhash64("vector"), F.lit(1_000_000)) < most * 1_000_000 // count)
     sample = np.array([r[0] for r in drawn.select("vector").orderBy("vector").collect()] or [distinct.first()["vector"]])
-    tree = KMeansTree(sample, max(BRANCHES, leaf_vectors * min(most, count) // count))
-    visits = tree.calibrate(sample, k, recall)
+    tree = KMeansTree(sample, max(BRANCHES, 2 * len(sample) // max(64, count // leaf_vectors)))
+    visits, sample_leaf = tree.calibrate(sample, k, recall), tree.assign(sample)
 
     @F.pandas_udf("bigint")
     def leaf_of(rows: pd.Series) -> pd.Series:
         return pd.Series(tree.assign(np.stack(rows)) if len(rows) else [], dtype=np.int64)
 
-    @F.pandas_udf("array<bigint>")
-    def leaves_for(rows: pd.Series) -> pd.Series:
-        return pd.Series([[leaf for leaf, _ in zip(tree.visit(q), range(visits))] for q in rows], dtype=object)
+    @F.pandas_udf("leaves array<bigint>, bound double")
+    def search(rows: pd.Series) -> pd.DataFrame:
+        leaves = [[leaf for leaf, _ in zip(tree.visit(q), range(visits))] for q in rows]
+        bounds = np.full(len(rows), -np.inf)
+        for i, (q, own) in enumerate(zip(rows, leaves)):
+            near = sample[np.isin(sample_leaf, own)] @ q
+            # The query itself may be in the sample, so the one after the k nearest is the bound.
+            bounds[i] = np.partition(near, -k - 1)[-k - 1] if len(near) > k else -np.inf
+        return pd.DataFrame({"leaves": leaves, "bound": bounds})
 
     held = materialize(distinct.select("vector", "ids", leaf_of("vector").alias("leaf")))
-    asked = materialize(vectors.filter(is_query).select(F.col("id").alias("query_id"), F.col("vector").alias("target"),
-                                                        F.explode(leaves_for("vector")).alias("leaf")))
+    asked = materialize(vectors.filter(is_query)
+                        .select(F.col("id").alias("query_id"), F.col("vector").alias("target"), search("vector").alias("found"))
+                        .select("query_id", "target", "found.bound", F.explode("found.leaves").alias("leaf")))
 
     def parts(rows: DataFrame, size: int, name: str) -> DataFrame:
         # One row a leaf, and the tree has no more leaves than the sample has vectors.
@@ -170,7 +177,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0
     row, column = F.pmod(F.xxhash64("vector"), F.col("rows")), F.pmod(F.xxhash64("query_id"), F.col("columns"))
     held = held.join(blocks, "leaf").select("leaf", "vector", "ids", row.cast("int").alias("row"),
                                             F.explode(F.expr("sequence(0, columns - 1)")).alias("column"))
-    asked = asked.join(blocks, "leaf").select("leaf", "target", "query_id", column.cast("int").alias("column"),
+    asked = asked.join(blocks, "leaf").select("leaf", "target", "bound", "query_id", column.cast("int").alias("column"),
                                               F.explode(F.expr("sequence(0, rows - 1)")).alias("row"))
     key = ["leaf", "row", "column"]
     found = asked.groupBy(*key).cogroup(held.groupBy(*key)).applyInPandas(
