@@ -178,7 +178,8 @@ def _portions(texts: pd.Series, characters: int = 1 << 19) -> Iterator[list[str
         if held >= characters:
             yield portion
             portion, held = [], 0
-    yield portion
+    if portion:
+        yield portion
 
 
 def encode(text: Column | str, codec: BytePairCodec) -> Column:
@@ -186,7 +187,8 @@ def encode(text: Column | str, codec: BytePairCodec) -> Column:
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([x for portion in _portions(texts) for x in codec.encode(portion)], dtype=object)
+            for portion in _portions(texts):
+                yield pd.Series(codec.encode(portion), dtype=object)
 
     return ids(text)
 
@@ -214,7 +216,7 @@ def digest(text: Column | str, codec: BytePairCodec) -> Column:
     @F.pandas_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
     def rows(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            found = [summary(ids) for portion in _portions(texts) for ids in codec.encode(portion)]
-            yield pd.DataFrame(found, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+            for portion in _portions(texts):
+                yield pd.DataFrame(map(summary, codec.encode(portion)), columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return rows(text)
