@@ -43,7 +43,7 @@ class BytePairCodec:
     It is sent to tasks as that document; a Python worker builds it once and keeps the words it has met.
     """
 
-    def __init__(self, document: str, cached_words: int = 250_000) -> None:
+    def __init__(self, document: str, cached_words: int = 150_000) -> None:
         self.document = document
         spec = json.loads(document)
         vocabulary, merges = spec["model"]["vocab"], spec["model"]["merges"]

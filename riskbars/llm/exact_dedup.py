@@ -87,12 +87,11 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns as they were."""
-    def digest(text: Column) -> Column:
-        return F.sha2(normalised(text), 256)
-
-    number = next(n for n in (f"copy{i}" for i in range(len(docs.columns) + 1)) if n not in docs.columns)
-    same = Window.partitionBy("doc_id", digest(F.col("text"))).orderBy(F.xxhash64(*docs.columns))
-    kept = exact_groups(docs).filter("kept").select(F.col("doc_id").alias("id"), F.col("text_sha256").alias("digest"))
-    rows = docs.withColumn(number, F.row_number().over(same)).filter(F.col(number) == 1)
-    return rows.join(kept, rows["doc_id"].eqNullSafe(kept["id"]) & (digest(rows["text"]) == kept["digest"]),
-                     "left_semi").drop(number)
+    def key(digest: Column) -> Column:
+        return F.concat_ws(":", F.col("doc_id").cast("string"), digest).alias("key")
+
+    rows = docs.select(F.struct(*docs.columns).alias("row"), key(F.sha2(normalised(F.col("text")), 256)))
+    kept = exact_groups(docs).filter("kept").select(key(F.col("text_sha256")))
+    same = Window.partitionBy("key").orderBy(F.xxhash64("row"))
+    return (rows.join(kept, "key", "left_semi").withColumn("copy", F.row_number().over(same))
+            .filter("copy = 1").select("row.*"))

@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -169,8 +171,12 @@ def mix(docs: DataFrame, **options) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("shard", "slot", "first", "words"))).alias("parts"))
 
     @F.pandas_udf("array<string>")
-    def cut(texts: pd.Series, firsts: pd.Series, words: pd.Series) -> pd.Series:
-        return pd.Series([_cut(*x) for x in zip(texts, firsts, words)], dtype=object)
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for batch in batches:
+            rows = zip(*batch)
+            # A few rows at a time, so that not all parts of a batch are held at once.
+            while some := [_cut(*row) for row in islice(rows, 200)]:
+                yield pd.Series(some, dtype=object)
 
     parts = F.explode(cut("text", F.col("parts.first"), F.col("parts.words")))
     rows = docs.filter("text IS NOT NULL").join(per_document, F.col("doc_id") == F.col("id"))
