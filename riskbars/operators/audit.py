@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskbars.functions import hours_between, normalize_ticker, pct, utc_date
-from riskbars.operators.joins import bounded_broadcast
 from riskbars.operators.quality import freshness_status
 
 
@@ -72,8 +71,8 @@ def name_mismatches(clean: DataFrame, universe: DataFrame, sectors: DataFrame) -
     Names are compared exactly after stripping white space; case and accents matter.
     """
     names = clean.where(F.col("company_name").isNotNull()).select("ticker", "company_name").distinct()
-    uni = bounded_broadcast(universe.select("ticker", F.col("name").alias("universe_name")))
-    sec = bounded_broadcast(sectors.select("ticker", F.col("company_name").alias("sector_name")))
+    uni = universe.select("ticker", F.col("name").alias("universe_name"))
+    sec = sectors.select("ticker", F.col("company_name").alias("sector_name"))
     per_ticker = (names.join(uni, "ticker", "left")
                   .groupBy("ticker", "universe_name")
                   .agg(F.count(F.lit(1)).alias("loaded_names"),
@@ -165,11 +164,11 @@ def missing_weekday_bars(bars: DataFrame, universe: DataFrame) -> DataFrame:
     skip, so the work is proportional to the bars plus the missing days.  The
     calendar is bounded by zones times calendar days and joins by broadcast.
     """
-    zones = bounded_broadcast(universe.select("ticker", "exchange_tz"))
+    zones = universe.select("ticker", "exchange_tz")
     zoned = bars.select("ticker", "date").join(zones, "ticker")
     calendar = (zoned.select("exchange_tz", "date").distinct()
                 .withColumn("day_no", F.row_number().over(Window.partitionBy("exchange_tz").orderBy("date"))))
-    calendar = bounded_broadcast(calendar)
+    calendar = F.broadcast(calendar)
     numbered = zoned.join(calendar, ["exchange_tz", "date"])
     prev = F.lag("day_no").over(Window.partitionBy("ticker").orderBy("date"))
     gaps = (numbered.withColumn("_prev", prev)

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskbars.functions import round_half_up
-from riskbars.operators.joins import bounded_broadcast
 from riskbars.operators.returns import with_returns
 from riskbars.operators.rolling import lagged, running
 
@@ -34,7 +33,8 @@ def rolling_beta(bars: DataFrame, index_bars: DataFrame, index_ticker: str = "^A
                  window: int = 60) -> DataFrame:
     """Per stock and paired date: both log returns, ``beta_{window}d`` and
     ``correlation_{window}d`` (4 places; NULL with fewer than 2 pairs or no variance)."""
-    market = bounded_broadcast(index_log_returns(index_bars, index_ticker))
+    # One row a calendar day.
+    market = F.broadcast(index_log_returns(index_bars, index_ticker))
     pairs = (with_returns(bars).select("date", "ticker", "log_return_pct")
              .join(market, "date")
              .withColumns({

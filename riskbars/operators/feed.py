@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskbars.functions import is_finite, local_date, local_time_of_day_micros, utc_date
-from riskbars.operators.joins import fits_broadcast
 
 STAGED_COLUMNS = ["date", "ticker", "name", "asset_class", "open", "high", "low", "close",
                   "volume", "deliveries", "fetched_at"]
@@ -35,32 +34,22 @@ def staged_bars(feed: DataFrame, universe: DataFrame) -> DataFrame:
 
     The feed repeats bars many times (re-deliveries, and the main index requested
     by every loader shard).  The choice is a ``max`` over a struct, which Spark
-    pre-aggregates on the map side, so repeats collapse before any shuffle.  With
-    a small universe the symbol attributes arrive by broadcast and one shuffle by
-    (ticker, date) does everything; with a large one the feed is first reduced to
-    one row per (ticker, instant) and only that is joined by shuffle.
+    pre-aggregates on the map side, so repeats collapse before any shuffle, and only one
+    row per (ticker, instant) meets the symbol list.
     """
     sym = universe.select("ticker", "name", "asset_class", "exchange_tz")
-    if fits_broadcast(sym):
-        rows = feed.join(F.broadcast(sym), "ticker").select(
-            "ticker", "name", "asset_class",
-            local_date("Date", "exchange_tz").alias("date"),
-            F.struct("fetched_at", "fetch_id", *_PRICES, "Volume").alias("_d"),
-            F.col("fetched_at").alias("_first"), F.lit(1).cast("bigint").alias("_n"))
-    else:
-        pre = (feed.groupBy("ticker", "Date")
-               .agg(_pick_latest().alias("_d"), F.min("fetched_at").alias("_first"),
-                    F.count(F.lit(1)).alias("_n")))
-        rows = pre.join(sym, "ticker").select(
-            "ticker", "name", "asset_class", local_date("Date", "exchange_tz").alias("date"),
-            "_d", "_first", "_n")
+    once = (feed.groupBy("ticker", "Date")
+            .agg(_pick_latest().alias("_d"), F.min("fetched_at").alias("_first"), F.count(F.lit(1)).alias("_n")))
+    rows = once.join(sym, "ticker").select(
+        "ticker", "name", "asset_class", local_date("Date", "exchange_tz").alias("date"), "_d", "_first", "_n")
     agg = (rows.groupBy("ticker", "date", "name", "asset_class")
            .agg(F.max("_d").alias("_d"), F.min("_first").alias("first_fetched_at"),
                 F.sum("_n").alias("deliveries")))
     return agg.select(
         "date", "ticker", "name", "asset_class",
         *[F.col(f"_d.{p}").alias(p.lower()) for p in (*_PRICES, "Volume")],
-        "deliveries", F.col("_d.fetched_at").alias("fetched_at"), "first_fetched_at")
+        "deliveries", F.col("_d.fetched_at").alias("fetched_at"), "first_fetched_at",
+        F.col("_d.fetch_id").alias("fetch_id"))
 
 
 def stage_feed(feed: DataFrame, universe: DataFrame) -> DataFrame:
@@ -84,7 +73,6 @@ def validate_feed(feed: DataFrame, universe: DataFrame) -> DataFrame:
     """Feed rows that cannot be loaded as they stand, each with the first failing rule:
     ``unknown_ticker``, ``not_local_midnight`` or ``missing_price``."""
     sym = universe.select("ticker", F.col("exchange_tz").alias("_tz"), F.lit(True).alias("_known"))
-    sym = F.broadcast(sym) if fits_broadcast(sym) else sym
     prices_ok = is_finite("Open") & is_finite("High") & is_finite("Low") & is_finite("Close")
     rule = (F.when(F.col("_known").isNull(), F.lit("unknown_ticker"))
             .when(local_time_of_day_micros("Date", "_tz") != 0, F.lit("not_local_midnight"))
@@ -102,7 +90,6 @@ def feed_revisions(feed: DataFrame, universe: DataFrame) -> DataFrame:
     aggregation collapses identical deliveries map-side; the second counts versions.
     """
     sym = universe.select("ticker", "exchange_tz")
-    sym = F.broadcast(sym) if fits_broadcast(sym) else sym
     dated = feed.join(sym, "ticker").withColumn("date", local_date("Date", "exchange_tz"))
     versions = (dated.groupBy("ticker", "date", *_PRICES, "Volume")
                 .agg(F.count(F.lit(1)).alias("_n"), F.min("fetched_at").alias("_first"),

@@ -33,13 +33,13 @@ def performance_comparison(perf: DataFrame, tickers: Sequence[str] | None = None
     return rows.select("date", "ticker", "row_type", "company_name", "normalized_price")
 
 
-def top_movers(perf: DataFrame, k: int = 5) -> DataFrame:
+def top_movers(returns: DataFrame, k: int = 5) -> DataFrame:
     """The k best ('gainer') and k worst ('loser') stock daily returns of each date.
 
     Spark limits each (date, direction) group to k rows inside every task before
     the shuffle, so a date with millions of stocks still moves only k rows per task.
     """
-    rows = perf.where((F.col("row_type") == "stock") & F.col("daily_return_pct").isNotNull()).select(
+    rows = returns.where(F.col("daily_return_pct").isNotNull()).select(
         "date", "ticker", "daily_return_pct")
 
     def ranked(direction: str, order) -> DataFrame:
@@ -122,21 +122,18 @@ DETAIL_COLUMNS = ["date", "open_price", "high_price", "low_price", "close_price"
                   "sma_30d", "sma_90d", "golden_cross", "death_cross", "drawdown_from_52w_high_pct"]
 
 
-def busiest_stock(perf: DataFrame) -> DataFrame:
-    """One row: the stock with the most stock rows, ties to the smallest ticker."""
-    counts = perf.where(F.col("row_type") == "stock").groupBy("ticker").count()
-    return counts.orderBy(F.col("count").desc(), F.col("ticker").asc()).limit(1).select("ticker")
+def busiest_stock(bars: DataFrame) -> str | None:
+    """The stock with the most bars, ties to the smallest ticker; None without bars."""
+    first = bars.groupBy("ticker").count().orderBy(F.col("count").desc(), F.col("ticker").asc()).first()
+    return first["ticker"] if first else None
 
 
-def stock_detail(spark: SparkSession, perf: DataFrame, ticker: str | None = None,
-                 start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
-    """One stock's daily rows in an inclusive range; the busiest stock by default."""
-    rows = perf.where(F.col("row_type") == "stock")
-    if ticker is None:
-        chosen = busiest_stock(perf)
-    else:
-        chosen = spark.createDataFrame([(ticker,)], T.StructType([T.StructField("ticker", T.StringType())]))
-    rows = rows.join(F.broadcast(chosen), "ticker", "left_semi")
+def stock_detail(perf: DataFrame, ticker: str | None, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """One stock's daily rows in an inclusive range.
+
+    The ticker is compared with a constant, so the filter reaches the bars below all windows.
+    """
+    rows = perf.where((F.col("row_type") == "stock") & (F.col("ticker") == F.lit(ticker)))
     if start is not None:
         rows = rows.where(F.col("date") >= F.lit(start))
     if end is not None:
@@ -149,7 +146,7 @@ EPISODE_COLUMNS = ["ticker", "episode", "peak_date", "trough_date", "end_date",
 
 
 def drawdown_episodes(metrics: DataFrame) -> DataFrame:
-    """Each stock's drawdown episodes: from a row at its trailing 52-week high (drawdown 0)
+    """Each stock's drawdown episodes: from a row whose close is its trailing 52-week high
     up to the row before the next such row, kept when the drawdown went below 0.
 
     ``trough_date`` is the first date of the deepest drawdown, ``recovered`` whether a
@@ -160,7 +157,7 @@ def drawdown_episodes(metrics: DataFrame) -> DataFrame:
     """
     from riskbars.operators.rolling import running
 
-    at_high = F.when(F.col("drawdown_from_52w_high_pct") == 0, 1).otherwise(0)
+    at_high = F.when(F.col("close_price") == F.col("high_52w"), 1).otherwise(0)
     numbered = metrics.withColumn("episode", running(F.sum(at_high)).cast("bigint"))
     last = F.max("episode").over(Window.partitionBy("ticker"))
     numbered = numbered.withColumn("_last_episode", last)

@@ -43,7 +43,7 @@ def with_returns(bars: DataFrame, keep_first_close: bool = False) -> DataFrame:
             .withColumns({
                 "daily_return_pct": pct(close - prev, prev, 4),
                 "log_return_pct": round_half_up(
-                    F.log(close.cast("double") / prev.cast("double")) * 100.0, 4),
+                    F.log(F.try_divide(close.cast("double"), prev.cast("double"))) * 100.0, 4),
             }))
 
 

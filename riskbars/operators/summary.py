@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskbars.functions import decimal_type, exact_mean, is_finite, pct, ratio9, round_half_up
-from riskbars.operators.joins import bounded_broadcast
 from riskbars.operators.returns import series_window, with_returns
 from riskbars.operators.rolling import with_rolling
 
@@ -117,7 +116,7 @@ def summarize(bars: DataFrame, as_of: dt.date, name_field: str | None = None,
 def risk_return_summary(bars: DataFrame, sectors: DataFrame, as_of: dt.date) -> DataFrame:
     """The per-stock summary with name, sector and industry from the sector dimension
     (NULL for a ticker missing there)."""
-    labels = bounded_broadcast(sectors.select("ticker", "company_name", "sector", "industry"))
+    labels = sectors.select("ticker", "company_name", "sector", "industry")
     return summarize(bars, as_of).join(labels, "ticker", "left").select(*SUMMARY_COLUMNS)
 
 

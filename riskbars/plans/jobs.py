@@ -25,6 +25,7 @@ from riskbars.operators.summary import index_risk_return_summary as index_summar
 from riskbars.plans import marts
 from riskbars.session import run_folder
 from riskbars.sources import publish_view, read_optional, read_table, table_path
+from riskbars.sources.sinks import materialize
 
 UTC = dt.timezone.utc
 AS_OF = dt.date(2027, 1, 8)
@@ -200,12 +201,12 @@ def performance_comparison(spark: SparkSession, root: str, tickers: Sequence[str
 
 def top_movers(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The k best and k worst stock daily returns of each date."""
-    return reports.top_movers(stock_performance(spark, root), k)
+    return reports.top_movers(daily_returns(spark, root), k)
 
 
 def return_ranking(spark: SparkSession, root: str, k: int = 10, as_of: dt.date = AS_OF) -> DataFrame:
     """Top k stocks by 1-month, 3-month and year-to-date return."""
-    return reports.return_ranking(risk_return_summary(spark, root, as_of), k)
+    return reports.return_ranking(materialize(risk_return_summary(spark, root, as_of)), k)
 
 
 def kpi_summary(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -236,7 +237,8 @@ def drawdown_ranking(spark: SparkSession, root: str, k: int = 10, as_of: dt.date
 def stock_detail(spark: SparkSession, root: str, ticker: str | None = None,
                  start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """One stock's daily rows of the daily mart (the busiest stock by default)."""
-    return reports.stock_detail(spark, stock_performance(spark, root), ticker, start, end)
+    chosen = ticker if ticker is not None else reports.busiest_stock(stock_bars(spark, root))
+    return reports.stock_detail(stock_performance(spark, root), chosen, start, end)
 
 
 def current_risk_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -405,8 +407,8 @@ def load_report(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
 def feeds_load_report(batch: DataFrame, universe: DataFrame) -> DataFrame:
     """Rows per requested stock in a batch, with batch totals repeated on every row."""
     per = batch.groupBy("ticker").agg(F.count(F.lit(1)).alias("_rows"))
-    batch_rows = batch.select(F.count(F.lit(1))).scalar()
-    batch_tickers = batch.select(F.count_distinct("ticker")).scalar()
+    batch_rows = per.select(F.coalesce(F.sum("_rows"), F.lit(0))).scalar()
+    batch_tickers = per.select(F.count("ticker")).scalar()
     rows = (universe.where(F.col("asset_class") == "stock").select("ticker")
             .join(per, "ticker", "left"))
     bar_rows = F.coalesce(F.col("_rows"), F.lit(0)).cast("bigint")
@@ -448,18 +450,18 @@ def stream_feed_to_prices(spark: SparkSession, root: str, out: str | None = None
 
 def stream_daily_returns(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Keep daily returns current as deliveries stream in; returns the final table."""
-    from riskbars.operators.returns import DAILY_RETURN_COLUMNS
+    from riskbars.streaming.bars import read_month_table
 
     targets = _stream(spark, root, out, "stream_returns", returns=True, metrics=False)
-    return spark.read.parquet(targets.returns).select(*DAILY_RETURN_COLUMNS)
+    return read_month_table(spark, targets.returns, daily_returns(spark, root).schema)
 
 
 def stream_rolling_metrics(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Keep rolling metrics current as deliveries stream in; returns the final table."""
-    from riskbars.operators.rolling import ROLLING_COLUMNS
+    from riskbars.streaming.bars import read_month_table
 
     targets = _stream(spark, root, out, "stream_metrics", returns=False, metrics=True)
-    return spark.read.parquet(targets.metrics).select(*ROLLING_COLUMNS)
+    return read_month_table(spark, targets.metrics, rolling_metrics(spark, root).schema)
 
 
 def beta_to_index(spark: SparkSession, root: str, index_ticker: str = "^ALPX", window: int = 60) -> DataFrame:

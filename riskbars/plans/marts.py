@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from riskbars.functions import PRICE, decimal_type, pct
 from riskbars.operators.benchmarks import DEFAULT_ALIASES, base_close, closes_by_date
-from riskbars.operators.joins import bounded_broadcast
 from riskbars.operators.returns import series_window, with_returns
 from riskbars.operators.rolling import with_rolling
 from riskbars.operators.signals import with_crossovers
@@ -48,8 +47,9 @@ def stock_rows(bars: DataFrame, index_bars: DataFrame, sectors: DataFrame,
                aliases: Mapping[str, str] = DEFAULT_ALIASES) -> DataFrame:
     """Stock rows of the daily mart from deduplicated stock and index bars."""
     metrics = with_crossovers(with_rolling(with_returns(bars, keep_first_close=True)))
-    labels = bounded_broadcast(sectors.select("ticker", "company_name", "sector", "industry"))
-    levels = bounded_broadcast(closes_by_date(index_bars, aliases))
+    labels = sectors.select("ticker", "company_name", "sector", "industry")
+    # One row a calendar day.
+    levels = F.broadcast(closes_by_date(index_bars, aliases))
     rebased = {
         f"{alias}_normalized": pct(F.col(f"{alias}_close"), base_close(index_bars, ticker), 4)
         for ticker, alias in aliases.items()

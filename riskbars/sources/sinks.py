@@ -1,9 +1,8 @@
 """Table sinks.
 
 Plain Parquet has no transactions, so each sink says what a failure leaves
-behind.  Appends add new files and never touch existing ones.  A replacement
-first materializes the new content in the checkpoint folder, so the write no
-longer depends on the files it replaces, then overwrites the table.
+behind.  Appends add new files and never touch existing ones.  A replacement writes
+the new content beside the old and then switches readers over (see ``versions``).
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from riskbars.session import ensure_checkpoint_dir
+from riskbars.sources.versions import append_path, read_current, replace_all
 
 
 def append_table(df: DataFrame, path: str, schema: T.StructType | None = None) -> None:
@@ -21,7 +21,7 @@ def append_table(df: DataFrame, path: str, schema: T.StructType | None = None) -
     decides whether an empty batch is written at all.
     """
     out = df.to(schema) if schema is not None else df
-    out.write.mode("append").parquet(path)
+    out.write.mode("append").parquet(append_path(df.sparkSession, path))
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -34,18 +34,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def replace_table(df: DataFrame, path: str, schema: T.StructType | None = None,
-                  partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite a Parquet table with ``df``, which may read the table it replaces.
-
-    Returns the materialized new content.
-    """
-    content = materialize(df.to(schema) if schema is not None else df)
-    writer = content.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return content
+def replace_table(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
+    """Replace a table by ``df``, which may read it, all at once; return the new table."""
+    replace_all(df.to(schema), path)
+    return read_current(df.sparkSession, path, schema)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:

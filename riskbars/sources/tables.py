@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from riskbars import schemas
+from riskbars.sources.versions import read_current
 
 
 def table_path(root: str, name: str) -> str:
@@ -21,13 +22,13 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a named table of a lake folder under its fixed schema."""
-    return spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(table_path(root, name))
+    return read_current(spark, table_path(root, name), schemas.TABLE_SCHEMAS[name])
 
 
 def read_optional(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """Read a Parquet table, or return None when the path does not exist."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return read_current(spark, path, schema)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err.getCondition() or "") or "Path does not exist" in str(err):
             return None

@@ -2,9 +2,8 @@
 as vendor deliveries land."""
 
 from riskbars.streaming.bars import (
-    BarStreamTargets, latest_deliveries, read_feed_stream, run_bar_stream, upsert_by_keys,
-    upsert_from_dates,
+    BarStreamTargets, read_feed_stream, read_month_table, run_bar_stream, upsert_from_dates, upsert_prices,
 )
 
-__all__ = ["BarStreamTargets", "latest_deliveries", "read_feed_stream", "run_bar_stream",
-           "upsert_by_keys", "upsert_from_dates"]
+__all__ = ["BarStreamTargets", "read_feed_stream", "read_month_table", "run_bar_stream",
+           "upsert_from_dates", "upsert_prices"]

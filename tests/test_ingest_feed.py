@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskbars import schemas
 from riskbars.operators import audit, feed as feeds, ingest
-from riskbars.sources import append_table
+from riskbars.sources import append_table, read_optional
 from tests.conftest import UTC
 
 D = dt.date
@@ -132,12 +132,12 @@ def test_resume_after_partial_doubled_write(spark, feed, universe, scratch):
     resumed = ingest.resume_incremental_load(spark, feed, universe, target, D(2024, 1, 4), stamp)
     expected = sorted((r.ticker, r.date) for r in batch.collect())
     assert sorted((r.ticker, r.date) for r in resumed.collect()) == expected
-    table = spark.read.parquet(target)
+    table = read_optional(spark, target, schemas.RAW_DAILY_PRICES)
     assert sorted(table.where(F.col("ingested_at") == F.lit(earlier)).collect()) == sorted(before)
     rows_after = table.count()
     assert rows_after == len(before) + len(expected)
     again = ingest.resume_incremental_load(spark, feed, universe, target, D(2024, 1, 4), stamp)
-    assert again.count() == len(expected) and spark.read.parquet(target).count() == rows_after
+    assert again.count() == len(expected) and read_optional(spark, target, schemas.RAW_DAILY_PRICES).count() == rows_after
 
 
 def test_upsert_replaces_keys_and_keeps_others(spark, feed, universe, scratch):

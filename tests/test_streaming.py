@@ -12,6 +12,7 @@ from riskbars.operators.cleaning import clean_prices
 from riskbars.operators.feed import stage_feed
 from riskbars.operators.returns import DAILY_RETURN_COLUMNS, daily_returns
 from riskbars.operators.rolling import ROLLING_COLUMNS, rolling_metrics
+from riskbars.sources.versions import current_parts
 from riskbars.streaming.bars import BarStreamTargets, read_month_table, run_bar_stream
 from tests.conftest import UTC, weekdays
 
@@ -66,8 +67,8 @@ def test_stream_matches_batch_through_revisions_and_restarts(spark, scratch):
         prices, returns, metrics = expected(spark, spark.createDataFrame(landed_rows, schemas.FEED_BARS), universe)
         assert same(read_month_table(spark, targets.prices, schemas.RAW_DAILY_PRICES), prices,
                     schemas.RAW_DAILY_PRICES.fieldNames()) is True
-        assert same(spark.read.parquet(targets.returns), returns, DAILY_RETURN_COLUMNS) is True
-        assert same(spark.read.parquet(targets.metrics), metrics, ROLLING_COLUMNS) is True
+        assert same(read_month_table(spark, targets.returns, returns.schema), returns, DAILY_RETURN_COLUMNS) is True
+        assert same(read_month_table(spark, targets.metrics, metrics.schema), metrics, ROLLING_COLUMNS) is True
 
     run_and_check(first)
     spark.createDataFrame(later, schemas.FEED_BARS).coalesce(1).write.parquet(f"{landing}/part=2")
@@ -106,5 +107,26 @@ def test_stream_recovers_from_a_batch_that_failed_half_applied(spark, scratch, m
     prices, returns, metrics = expected(spark, spark.createDataFrame(rows, schemas.FEED_BARS), universe)
     assert same(read_month_table(spark, targets.prices, schemas.RAW_DAILY_PRICES), prices,
                 schemas.RAW_DAILY_PRICES.fieldNames()) is True
-    assert same(spark.read.parquet(targets.returns), returns, DAILY_RETURN_COLUMNS) is True
-    assert same(spark.read.parquet(targets.metrics), metrics, ROLLING_COLUMNS) is True
+    assert same(read_month_table(spark, targets.returns, returns.schema), returns, DAILY_RETURN_COLUMNS) is True
+    assert same(read_month_table(spark, targets.metrics, metrics.schema), metrics, ROLLING_COLUMNS) is True
+
+
+def test_a_late_bar_rewrites_its_month_and_an_emptied_month_disappears(spark, scratch):
+    universe = spark.createDataFrame(UNIVERSE, schemas.UNIVERSE)
+    days = weekdays(dt.date(2023, 1, 30), 60)
+    landing, targets = f"{scratch}/landing", BarStreamTargets(f"{scratch}/prices", returns=f"{scratch}/returns")
+
+    def land(part, rows):
+        spark.createDataFrame(rows, schemas.FEED_BARS).coalesce(1).write.parquet(f"{landing}/part={part}")
+        run_bar_stream(spark, f"{landing}/", universe, targets, f"{scratch}/checkpoint").awaitTermination()
+        return current_parts(spark, targets.prices), current_parts(spark, targets.returns)
+
+    t = [dt.datetime(2024, 3, d, 17, tzinfo=UTC) for d in (1, 4, 5)]
+    prices, returns = land(1, deliveries(days, "AAA", 1, 1, t[0]))
+    assert {"2023-01", "2023-04"} <= set(returns)
+    later, _ = land(2, deliveries(days[5:6], "AAA", 2, 2, t[1]))
+    assert [m for m in prices if prices[m] != later[m]] == ["2023-02"]
+    nan = float("nan")
+    gone = [d for d in days if d.month == 1]
+    _, left = land(3, [(dt.datetime.combine(d, dt.time(), UTC), nan, nan, nan, nan, 0, 0.0, 0.0, "AAA", 3, t[2]) for d in gone])
+    assert set(returns) - set(left) == {"2023-01"}
