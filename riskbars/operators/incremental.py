@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskbars.operators.cleaning import clean_prices
 from riskbars.operators.returns import daily_returns
 from riskbars.operators.rolling import rolling_metrics
 from riskbars.sources.sinks import materialize
@@ -50,10 +51,24 @@ def daily_returns_from(bars: DataFrame, from_dates: DataFrame) -> DataFrame:
             .select(*part.columns))
 
 
+def recent_history(raw: DataFrame, since: dt.date) -> DataFrame:
+    """Raw stock rows from the earliest date that metrics dated after ``since`` look back to.
+
+    Only what tells valid bars apart is read to find that date; it then bounds the scan of full rows.
+    """
+    keys = clean_prices(raw).select("ticker", "date").distinct()
+    later = keys.where(F.col("date") > F.lit(since)).select("ticker").distinct()
+    newest_first = Window.partitionBy("ticker").orderBy(F.col("date").desc())
+    start = (keys.where(F.col("date") <= F.lit(since)).join(later, "ticker", "left_semi")
+             .withColumn("_back", F.row_number().over(newest_first))
+             .where(F.col("_back") <= LOOKBACK_BARS).agg(F.min("date")).first()[0])
+    return raw.where(F.col("date") >= F.lit(start or since))
+
+
 def extend_rolling_metrics(bars: DataFrame, stored: DataFrame, since: dt.date) -> DataFrame:
     """Rolling-metrics rows dated after ``since`` for every ticker, computed from the recent
     part of each series, minus the (ticker, date) keys ``stored`` already holds."""
-    tickers = bars.select("ticker").distinct()
+    tickers = bars.where(F.col("date") > F.lit(since)).select("ticker").distinct()
     from_dates = tickers.select("ticker", F.date_add(F.lit(since), 1).alias("from_date"))
     new_rows = rolling_metrics_from(bars, from_dates)
     return (new_rows.join(stored.select("ticker", "date"), ["ticker", "date"], "left_anti")

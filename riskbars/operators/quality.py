@@ -117,19 +117,20 @@ def data_test_failures(datasets: Mapping[str, DataFrame],
     occurs more than once.
     """
     parts = []
-    for t in tests:
-        df = datasets[t.dataset]
-        has_date = "date" in df.columns
-        date = F.col("date") if has_date else F.lit(None).cast("date")
-        if t.test == "unique":
-            dups = (df.where(F.col(t.column).isNotNull()).groupBy(t.column).count()
-                    .where(F.col("count") > 1).select(t.column))
-            rows = df.join(dups, t.column, "left_semi")
-        else:
-            rows = df.where(violation(t))
-        parts.append(rows.select(F.lit(t.dataset).alias("dataset"),
-                                 F.lit(t.column).alias("column_name"), F.lit(t.test).alias("test"),
-                                 F.col("ticker").cast("string").alias("ticker"), date.alias("date")))
+    for name in dict.fromkeys(t.dataset for t in tests):
+        df, own = datasets[name], [t for t in tests if t.dataset == name]
+        date = F.col("date") if "date" in df.columns else F.lit(None).cast("date")
+        columns = [F.lit(name).alias("dataset"), F.col("failed.column_name"), F.col("failed.test"),
+                   F.col("ticker").cast("string").alias("ticker"), date.alias("date")]
+        named = {t: F.struct(F.lit(t.column).alias("column_name"), F.lit(t.test).alias("test")) for t in own}
+        # All row-level tests of a dataset in one pass.
+        failed = [F.when(violation(t), named[t]) for t in own if t.test != "unique"]
+        if failed:
+            parts.append(df.withColumn("failed", F.explode(F.array_compact(F.array(*failed)))).select(*columns))
+        for t in (t for t in own if t.test == "unique"):
+            repeated = (df.where(F.col(t.column).isNotNull()).groupBy(t.column).count()
+                        .where(F.col("count") > 1).select(t.column))
+            parts.append(df.join(repeated, t.column, "left_semi").withColumn("failed", named[t]).select(*columns))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
