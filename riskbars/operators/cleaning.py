@@ -3,6 +3,8 @@ the rows the filters drop, and deduplication to one bar per ticker and date."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,8 +89,9 @@ def price_range_violations(clean: DataFrame) -> DataFrame:
                     "open_price", "high_price", "low_price", "close_price"))
 
 
-def dedupe_bars(clean: DataFrame, name_field: str = "company_name") -> DataFrame:
-    """One bar per (ticker, date): the row of the latest load.
+def dedupe_bars(clean: DataFrame, name_field: str = "company_name",
+                by: Sequence[str] = ("ticker", "date")) -> DataFrame:
+    """One bar per key (ticker and date, unless ``by`` says otherwise): the row of the latest load.
 
     Ties go to the greater close, then the greater volume, then the greater name
     (NULL lowest), then the remaining prices, so the choice never depends on input
@@ -100,8 +103,8 @@ def dedupe_bars(clean: DataFrame, name_field: str = "company_name") -> DataFrame
         "ingested_at", "close_price", "volume", name_field,
         "open_price", "high_price", "low_price",
     )).alias("pick")
-    return (clean.groupBy("ticker", "date").agg(pick)
-            .select(*[F.col(c) if c in ("ticker", "date") else F.col(f"pick.{c}").alias(c)
+    return (clean.groupBy(*by).agg(pick)
+            .select(*[F.col(c) if c in by else F.col(f"pick.{c}").alias(c)
                       for c in bar_columns(name_field)]))
 
 

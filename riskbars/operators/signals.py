@@ -1,8 +1,8 @@
-"""Golden and death crosses of a fast over a slow moving average."""
+"""Golden and death crosses of a fast over a slow moving average, and what following them earned."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskbars.operators.returns import series_window
@@ -31,3 +31,24 @@ def crossover_signals(metrics: DataFrame, fast: str = "sma_30d", slow: str = "sm
                     F.when(F.col("golden_cross") == 1, F.lit("golden")).otherwise(F.lit("death"))
                     .alias("signal"),
                     fast, slow))
+
+
+def backtest_crossovers(metrics: DataFrame) -> DataFrame:
+    """Growth per ticker from holding only after golden crosses, against holding throughout.
+
+    ``metrics`` carries ``prev_close_price``.  A cross seen at one close counts from the next
+    row on, until the opposite cross.  Costs and interest are ignored.
+    """
+    w = series_window()
+    seen = F.when(F.col("golden_cross") == 1, True).when(F.col("death_cross") == 1, False)
+    invested = F.last(seen, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    close, before = F.col("close_price").cast("double"), F.col("prev_close_price").cast("double")
+    rows = (with_crossovers(metrics)
+            .withColumns({"_in": F.coalesce(invested, F.lit(False)), "_growth": F.coalesce(F.try_divide(close, before), F.lit(1.0))})
+            .withColumn("_enters", F.col("_in") & ~F.lag("_in", 1, False).over(w)))
+    return rows.groupBy("ticker").agg(
+        F.count_if("_enters").alias("entries"),
+        F.count_if("_in").alias("invested_days"),
+        F.count(F.lit(1)).alias("trading_days"),
+        F.coalesce(F.product(F.when(F.col("_in"), F.col("_growth"))), F.lit(1.0)).alias("strategy_growth"),
+        F.product("_growth").alias("hold_growth"))

@@ -16,16 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskbars import schemas
-from riskbars.operators import audit, cleaning, feed as feeds, ingest, quality, reports
+from riskbars.operators import audit, cleaning, feed as feeds, ingest, periods, quality, reports, risk, signals
+from riskbars.operators.adjustment import readjust_history
 from riskbars.operators.benchmarks import DEFAULT_ALIASES, benchmark_base as base_rows, closes_by_date
-from riskbars.operators.returns import daily_returns as returns_of
-from riskbars.operators.rolling import rolling_metrics as rolling_of
+from riskbars.operators.returns import daily_returns as returns_of, with_returns
+from riskbars.operators.rolling import rolling_metrics as rolling_of, with_rolling
 from riskbars.operators.signals import crossover_signals
 from riskbars.operators.summary import index_risk_return_summary as index_summary_of
 from riskbars.plans import marts
 from riskbars.session import run_folder
 from riskbars.sources import publish_view, read_optional, read_table, table_path
 from riskbars.sources.sinks import materialize
+from riskbars.sources.versions import read_together, replace_together
 
 UTC = dt.timezone.utc
 AS_OF = dt.date(2027, 1, 8)
@@ -81,6 +83,11 @@ def dedupe_raw_prices(spark: SparkSession, root: str, out: str | None = None) ->
     return _publish(stock_bars(spark, root), out, "prices_deduplicated")
 
 
+def readjust_price_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write each stock's bars on one adjustment basis as a table; the raw table stays as it is."""
+    return _publish(readjust_history(clean_prices(spark, root)), out, "prices_readjusted")
+
+
 def quarantine_invalid_bars(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the stock rows the staging filter drops, with the reason, to their own table."""
     return _publish(cleaning.quarantine_invalid_bars(raw_prices(spark, root)), out, "quarantined_bars")
@@ -163,6 +170,28 @@ def build_risk_return_summary(spark: SparkSession, root: str, out: str | None =
     return _publish(risk_return_summary(spark, root, as_of), out, "risk_return_summary")
 
 
+def publish_marts(spark: SparkSession, root: str, out: str | None = None, as_of: dt.date = AS_OF) -> DataFrame:
+    """Rebuild both marts from one state of the raw tables and switch readers to both at once.
+
+    Returns row count, stock count and last stock date of each mart as readers see it now.
+    Read the marts with ``read_together(spark, f"{out}/marts")``.
+    """
+    path = f"{out or run_folder(spark, 'publish_marts')}/marts"
+    # Both marts share these frames, and with them one listing of the raw files.
+    bars, sectors = stock_bars(spark, root), read_table(spark, root, "sectors")
+    replace_together({"stock_performance": marts.stock_performance(bars, index_bars(spark, root), sectors),
+                      "risk_return_summary": marts.risk_return_summary(bars, sectors, as_of)}, path)
+    now = read_together(spark, path)
+    daily, summary = now["stock_performance"], now["risk_return_summary"]
+    is_stock = F.col("row_type") == "stock"
+    return daily.select(
+        F.lit("stock_performance").alias("mart"), F.when(is_stock, F.col("ticker")).alias("ticker"),
+        F.when(is_stock, F.col("date")).alias("date"),
+    ).unionByName(summary.select(F.lit("risk_return_summary").alias("mart"), "ticker", F.col("last_date").alias("date"))
+    ).groupBy("mart").agg(F.count(F.lit(1)).alias("row_count"), F.countDistinct("ticker").alias("stock_tickers"),
+                          F.max("date").alias("last_date"))
+
+
 def index_risk_return_summary(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The risk and return summary of the market indices."""
     return index_summary_of(index_bars(spark, root), as_of)
@@ -481,9 +510,6 @@ INDEX_ROLLING_COLUMNS = [
 def index_rolling_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Rolling volatility, averages, 52-week high and drawdown of each market index, by the
     same rules as for stocks (each index's first bar never enters a window)."""
-    from riskbars.operators.returns import with_returns
-    from riskbars.operators.rolling import with_rolling
-
     return with_rolling(with_returns(index_bars(spark, root))).select(*INDEX_ROLLING_COLUMNS)
 
 
@@ -502,3 +528,34 @@ def sector_daily_returns(spark: SparkSession, root: str) -> DataFrame:
 def drawdown_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Each stock's drawdown episodes between trailing 52-week highs, with trough and depth."""
     return reports.drawdown_episodes(rolling_metrics(spark, root))
+
+
+def period_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly and monthly candles per stock."""
+    return periods.period_bars(stock_bars(spark, root))
+
+
+def unusual_activity(spark: SparkSession, root: str, window: int = 30, multiple: float = 2) -> DataFrame:
+    """Days on which a stock's volume and price range were both far above their usual level."""
+    return periods.unusual_activity(stock_bars(spark, root), window, multiple)
+
+
+def value_at_risk(spark: SparkSession, root: str) -> DataFrame:
+    """How much each stock loses on its bad days, at 95% and 99%."""
+    return risk.value_at_risk(daily_returns(spark, root))
+
+
+def relative_performance(spark: SparkSession, root: str, index_ticker: str = "^ALPX") -> DataFrame:
+    """Each stock's level against the main index's, both 100 on the same date."""
+    return risk.relative_performance(stock_bars(spark, root), index_bars(spark, root), index_ticker)
+
+
+def sector_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """How closely each two sectors' daily returns move together."""
+    daily = risk.sector_returns(daily_returns(spark, root), read_table(spark, root, "sectors"))
+    return risk.sector_correlations(materialize(daily))
+
+
+def backtest_crossovers(spark: SparkSession, root: str) -> DataFrame:
+    """What following the golden and death crosses would have earned on each stock."""
+    return signals.backtest_crossovers(with_rolling(with_returns(stock_bars(spark, root))))

@@ -89,6 +89,24 @@ def replace_all(df: DataFrame, path: str) -> None:
     _switch(df.sparkSession, path, {"": folder})
 
 
+def replace_together(tables: dict[str, DataFrame], path: str) -> None:
+    """Replace several tables that belong together; readers get all the new ones or all the old.
+
+    Each table is a part of ``path`` under its own name and may have its own columns.
+    """
+    folder = f"{path}/_data-{uuid.uuid4().hex}"
+    written = {name: f"{folder}/{name}" for name in tables}
+    for name, df in tables.items():
+        df.write.parquet(written[name])
+    _made.update(dict.fromkeys(written.values(), 0))
+    _switch(df.sparkSession, path, written)
+
+
+def read_together(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """The tables that ``replace_together`` last stored under ``path``, all of one version."""
+    return {name: spark.read.parquet(folder) for name, folder in (current_parts(spark, path) or {}).items()}
+
+
 def replace_parts(df: DataFrame, path: str, part: Column, replaced: list[str]) -> None:
     """Replace the parts named in ``replaced`` by the rows of ``df``, dealt out by ``part``.
 
