@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -169,10 +170,11 @@ def read_codec(path: str) -> BytePairCodec:
         return codec_of(file.read())
 
 
-def _portions(texts: pd.Series, characters: int = 1 << 19) -> Iterator[list[str | None]]:
-    """Consecutive texts of about ``characters`` together, so that few words are held at once."""
+def _portions(texts: pa.Array, characters: int = 1 << 19) -> Iterator[list[str | None]]:
+    """Consecutive texts of about ``characters`` together, so that few texts and words are held as Python objects."""
     portion, held = [], 0
-    for text in texts:
+    for value in texts:
+        text = value.as_py()
         portion.append(text)
         held += len(text or "")
         if held >= characters:
@@ -184,11 +186,11 @@ def _portions(texts: pd.Series, characters: int = 1 << 19) -> Iterator[list[str
 
 def encode(text: Column | str, codec: BytePairCodec) -> Column:
     """Column of token ids (``array<int>``) of a text column; null texts give an empty array."""
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for portion in _portions(texts):
-                yield pd.Series(codec.encode(portion), dtype=object)
+                yield pa.array(codec.encode(portion), pa.list_(pa.int32()))
 
     return ids(text)
 
@@ -213,10 +215,11 @@ def digest(text: Column | str, codec: BytePairCodec) -> Column:
         listed = ",".join(map(str, ids.tolist()))
         return len(ids), *(hashlib.sha256(t.encode()).hexdigest() for t in (listed, codec.decode(ids)))
 
-    @F.pandas_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
-    def rows(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    def rows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for portion in _portions(texts):
-                yield pd.DataFrame(map(summary, codec.encode(portion)), columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+                columns = zip(*map(summary, codec.encode(portion)))
+                yield pa.StructArray.from_arrays(map(pa.array, columns), ["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return rows(text)
