@@ -15,7 +15,7 @@ import hashlib
 import heapq
 import json
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -104,24 +104,28 @@ class BytePairCodec:
         counts = (done >= 0).sum(1)
         return [ids[:n].tobytes() for ids, n in zip(done, counts.tolist())]
 
+    @cached_property
+    def _rank_of(self) -> dict[int, int]:
+        """Merge rank by pair of parts, for words whose parts are merged one at a time."""
+        return dict(zip(self.keys.tolist(), self.order.tolist()))
+
     def _merge_long(self, word: bytes) -> bytes:
         """Merge one long word with a heap of ranks over a doubly linked list of parts."""
         parts = self.byte_ids[np.frombuffer(word, np.uint8)]
         heap = [(r, i) for i, r in enumerate(self._ranks(parts[:-1], parts[1:]).tolist()) if r != NO_MERGE]
         heapq.heapify(heap)
-        rank_of = dict(zip(map(tuple, np.stack([self.keys >> 32, self.keys & 0xFFFFFFFF], 1).tolist()), self.order.tolist()))
-        parts = parts.tolist()
+        parts, rank_of = parts.tolist(), self._rank_of
         after, before = [*range(1, len(parts)), -1], [*range(-1, len(parts) - 1)]
         while heap:
             rank, i = heapq.heappop(heap)
             j = after[i]
-            if parts[i] < 0 or j < 0 or rank_of.get((parts[i], parts[j])) != rank:
+            if parts[i] < 0 or j < 0 or rank_of.get(parts[i] << 32 | parts[j]) != rank:
                 continue
             parts[i], parts[j], after[i] = int(self.merged[rank]), -1, after[j]
             if after[j] >= 0:
                 before[after[j]] = i
             for a, b in ((before[i], i), (i, after[i])):
-                if a >= 0 and b >= 0 and (r := rank_of.get((parts[a], parts[b]))) is not None:
+                if a >= 0 and b >= 0 and (r := rank_of.get(parts[a] << 32 | parts[b])) is not None:
                     heapq.heappush(heap, (r, a))
         return np.array([p for p in parts if p >= 0], np.int32).tobytes()
 
