@@ -1,9 +1,9 @@
 """Mixing sources to target weights with fixed-length blocks and index permutations.
 
 The words of each source form one stream (documents in a seeded random order), packed into
-blocks of a fixed number of words.  Every output shard has as many slots for blocks; how
-many go to each source is a multinomial draw, conditioned on the sources' totals (that is, a
-draw without replacement), so the whole mix meets its targets.  A source's slots map to its
+blocks of a fixed number of words.  Output shards have near equal numbers of slots for blocks.
+How many go to each source is a multinomial draw, conditioned on the sources' shares of a run of
+shards (that is, a draw without replacement), so the whole mix meets its targets.  A source's slots map to its
 blocks through pseudorandom permutations of the block numbers, a new one each time round,
 and blocks are joined to slots by number.  The last block that a source gives is cut, so each
 source gives exactly its target, rounded to a word.
@@ -31,6 +31,10 @@ from riskbars.sources.sinks import materialize
 BLOCK_WORDS = 1024
 SHARD_SLOTS = 1024
 SLICES = 1024
+#: Consecutive shards whose slots are drawn together, in one task.
+SHARDS_TOGETHER = 1024
+#: Bound on the steps of permutations; a step times a block number must fit in 64 bits.
+LARGEST_STEP = 1 << 28
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -74,11 +78,11 @@ def plan_source(size: int, target: int, block_words: int, rng: np.random.Generat
     blocks = math.ceil(size / block_words)
     if not blocks or not target:
         return SourcePlan(blocks, 0, 0, [], [])
-    steps, shifts = [], []
+    steps, shifts, largest = [], [], min(blocks, LARGEST_STEP)
     for _ in range(math.ceil(target / size)):
-        step = int(rng.integers(1, blocks + 1))
+        step = int(rng.integers(1, largest + 1))
         while math.gcd(step, blocks) > 1:
-            step = int(rng.integers(1, blocks + 1))
+            step = int(rng.integers(1, largest + 1))
         steps.append(step)
         shifts.append(int(rng.integers(blocks)))
     rounds = len(steps) - 1
@@ -91,6 +95,20 @@ def plan_source(size: int, target: int, block_words: int, rng: np.random.Generat
     return SourcePlan(blocks, rounds * blocks + slots, rest - given(slots - 1), steps, shifts)
 
 
+def draw_shards(first: int, shards: int, slots: np.ndarray, seed: int) -> Iterator[tuple[int, int, int, int]]:
+    """Deal out the slots of a run of shards: (shard, source, the source's first slot there, how many).
+
+    The run starts at shard ``first`` of ``shards`` and holds its share of every source's ``slots``.
+    """
+    rng, end = np.random.default_rng([seed, first]), min(first + SHARDS_TOGETHER, shards)
+    given = slots * first // shards
+    left = slots * end // shards - given
+    for shard in range(first, end):
+        drawn = rng.multivariate_hypergeometric(left, int(left.sum()) // (end - shard), method="marginals")
+        yield from ((shard, i, int(given[i]), int(n)) for i, n in enumerate(drawn) if n)
+        given, left = given + drawn, left - drawn
+
+
 def draw_slices(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2,
                 block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS,
                 seed: int = 11) -> tuple[DataFrame, DataFrame]:
@@ -127,13 +145,14 @@ def draw_slices(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
                          .select("doc_id", "source_no", "size", (F.col("offset") + F.col("upto") - F.col("size")).alias("start"),
                                  "source_size", "target"))
 
-    left, draws, shard = np.array([p.slots for p in plans], np.int64), [], 0
-    given = np.zeros_like(left)
-    while left.sum():
-        drawn = rng.multivariate_hypergeometric(left, min(shard_slots, int(left.sum())), method="marginals")
-        draws += [(shard, i, int(given[i]), int(n)) for i, n in enumerate(drawn) if n]
-        left, given, shard = left - drawn, given + drawn, shard + 1
-    drawn_slots = spark.createDataFrame(draws, "shard int, source_no int, first bigint, n bigint")
+    totals = np.array([p.slots for p in plans], np.int64)
+    shards = math.ceil(int(totals.sum()) / shard_slots)
+
+    def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for first in (i for batch in batches for i in batch["id"].tolist()):
+            yield pd.DataFrame(draw_shards(first, shards, totals, seed), columns=["shard", "source_no", "first", "n"])
+
+    drawn_slots = spark.range(0, shards, SHARDS_TOGETHER).mapInPandas(dealt, "shard int, source_no int, first bigint, n bigint")
     size = F.lit(block_words)
     slots = (drawn_slots.select("shard", "source_no", F.explode(F.expr("sequence(first, first + n - 1)")).alias("turn"))
              .join(sources, "source_no")
