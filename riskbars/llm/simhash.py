@@ -4,12 +4,13 @@ A text's fingerprint has a bit set where more than half of its word shingles' 64
 hashes have it.  Fingerprints that differ in at most ``distance`` bits are linked, and
 linked documents form components.
 
-Two fingerprints within d bits agree on at least one of d + 1 disjoint blocks of bits, so
-fingerprints are dealt out once per block, by its value.  Within a block value, they are
-sorted by Gray rank, which puts similar bit patterns side by side.  Consecutive
+Two fingerprints within d bits agree on at least two of d + 2 disjoint blocks of bits, so
+fingerprints are dealt out once per pair of blocks, by the pair's value.  A pair has twice the bits
+of a single block, which keeps the fingerprints of one value few in large corpora.  Within a
+value, they are sorted by Gray rank, which puts similar bit patterns side by side.  Consecutive
 fingerprints form the groups of a tree whose nodes hold the bits shared by all members and
 not already held higher up.  A search adds up differences on the way down and drops a whole
-group once they exceed the distance.  Block values with very many fingerprints are cut into
+group once they exceed the distance.  Values with very many fingerprints are cut into
 chunks whose pairs are searched separately, so no task holds more than two chunks of one.
 
 A null or wordless text has fingerprint zero and is linked like any other.  A document with
@@ -20,7 +21,7 @@ get their own result row.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pandas as pd
@@ -142,11 +143,12 @@ def _bucket_links(batches: Iterator[pd.DataFrame], distance: int) -> Iterator[pd
 
 def near_links(codes: DataFrame, distance: int, chunk: int = CHUNK) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints (``code``) within ``distance`` bits of each other."""
-    edges = [round(64 * i / (distance + 1)) for i in range(distance + 2)]
-    blocks = [F.xxhash64(F.lit(i), F.shiftrightunsigned("code", low).bitwiseAND((1 << (high - low)) - 1))
+    edges = [round(64 * i / (distance + 2)) for i in range(distance + 3)]
+    blocks = [(F.lit(i), F.shiftrightunsigned("code", low).bitwiseAND((1 << (high - low)) - 1))
               for i, (low, high) in enumerate(zip(edges, edges[1:]))]
-    dealt = codes.select("code", F.explode(F.array(*blocks)).alias("block"))
-    # At most (distance + 1) * fingerprints / chunk block values are this large.
+    pairs = [F.xxhash64(*one, *other) for one, other in combinations(blocks, 2)]
+    dealt = codes.select("code", F.explode(F.array(*pairs)).alias("block"))
+    # At most len(pairs) * fingerprints / chunk values are this large.
     large = dealt.groupBy("block").count().filter(F.col("count") > chunk)
     parts = F.coalesce(F.ceil(F.col("count") / chunk), F.lit(1)).cast("int")
     own = F.pmod(F.xxhash64("code"), F.col("parts")).cast("int")
