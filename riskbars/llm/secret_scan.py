@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column
@@ -76,8 +78,9 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found = [("access", *m.span()) for m in ACCESS.finditer(text)] + [("hex", *m.span()) for m in HEX.finditer(text)]
     if "=" in text or ":" in text:
         found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
-        found += [("literal", a, b) for a, b in assigned_literals(text)
-                  if not any(a < end and start < b for _, start, end in found)]
+        plain = sorted((start, end) for _, start, end in found)
+        starts, reach = [start for start, _ in plain], [0, *accumulate((end for _, end in plain), max)]
+        found += [("literal", a, b) for a, b in assigned_literals(text) if reach[bisect_left(starts, b)] <= a]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
