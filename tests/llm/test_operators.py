@@ -78,6 +78,17 @@ def test_large_buckets_lose_no_link(spark):
     assert parts(whole) == parts(cut)
 
 
+def test_differences_anywhere_are_linked(spark):
+    rng = np.random.default_rng(9)
+    codes = [int(c) for c in rng.integers(-2**63, 2**63, 200)]
+    near = [c ^ sum(1 << int(b) for b in rng.choice(63, 4, replace=False)) for c in codes]
+    far = [c ^ sum(1 << int(b) for b in rng.choice(63, 5, replace=False)) for c in codes]
+    links = simhash.near_links(spark.createDataFrame([(c,) for c in codes + near + far], "code long"), 4).collect()
+    every = codes + near + far
+    expected = {frozenset((a, b)) for i, a in enumerate(every) for b in every[:i] if ((a ^ b) % 2**64).bit_count() <= 4}
+    assert {frozenset((r.a, r.b)) for r in links} == expected
+
+
 def test_shards_hold_the_mixture(spark, docs, empty):
     rows = spark.range(1000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 > 2, "hot").when(F.col("id") % 10 > 0, "b").alias("source"))
     found = sharding.assign_shards(rows, 7).collect()

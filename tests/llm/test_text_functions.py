@@ -88,6 +88,17 @@ def test_every_source_gives_its_target():
             assert taken.sum() == target and taken.max() <= 2
 
 
+def test_shards_take_every_slot_once():
+    slots, shards = np.array([700_000, 0, 41, 1_400_003]), 2051
+    dealt = [d for first in range(0, shards, mixing.SHARDS_TOGETHER) for d in mixing.draw_shards(first, shards, slots, 5)]
+    sizes = np.bincount([d[0] for d in dealt], [d[3] for d in dealt])
+    assert len(sizes) == shards and sizes.max() - sizes.min() <= 3
+    for source, total in enumerate(slots):
+        runs = [(first, n) for _, i, first, n in dealt if i == source]
+        assert [first for first, _ in runs] == [0, *np.cumsum([n for _, n in runs])[:-1]][:len(runs)]
+        assert sum(n for _, n in runs) == total
+
+
 def test_excess_is_shared_again_by_weight():
     assert mixing.share_out([10, 100, 100], [3, 1, 2], 150, 2) == pytest.approx([20, 130 / 3, 260 / 3])
     assert mixing.share_out([], [], 0, 2) == []
@@ -100,6 +111,14 @@ def test_literals_are_followed_to_sensitive_names():
     assert [(k, text[a:b]) for k, a, b in found] == [("literal", "Zx81-kQ7v_Lm2")]
 
 
+def test_literals_under_plain_spans_are_left_out():
+    # Made-up keys.
+    text = 'auth_key = "AKIA' + "B2" * 8 + '"\nauth_key = "pQ9-xV3_rT7z"\napi_key = "k8Jd-22xLq"'
+    found = secret_scan.find_secrets(text)
+    assert [k for k, _, _ in found] == ["access", "literal", "assign"]
+    assert text[slice(*found[1][1:])] == "pQ9-xV3_rT7z"
+
+
 def test_plain_patterns_keep_their_spans():
     # Made-up keys.
     text = "ſecret: nothing; PASSWORD = 'abc123'; token=abc; AKIA" + "A1" * 8 + " " + "0f" * 12
