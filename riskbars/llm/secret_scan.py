@@ -30,9 +30,10 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-#: A name, an assignment sign and a quoted literal, a name or a bare value.
+#: A name, an assignment sign and a quoted literal, a name or a bare value.  Values are of any length; as they
+#: are never given back once read, long lines take linear time.
 PAIR = re.compile(r"""(?<![\w.$-])["']?([A-Za-z_$][\w.$-]{0,80})["']?[ \t]{0,20}(?::=|=>|=(?!=)|:(?!:))[ \t]{0,20}"""
-                  r"""(?:"([^"\n]{1,500})"|'([^'\n]{1,500})'|([^\s"',;(){}\[\]]{1,500}))""")
+                  r"""(?:"([^"\n]++)"|'([^'\n]++)'|([^\s"',;(){}\[\]]++))""")
 NAME = re.compile(r"[A-Za-z_$][\w.$]*\Z")
 PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 #: How strongly a part of a name says that its value is secret.

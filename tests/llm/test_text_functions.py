@@ -111,6 +111,15 @@ def test_literals_are_followed_to_sensitive_names():
     assert [(k, text[a:b]) for k, a, b in found] == [("literal", "Zx81-kQ7v_Lm2")]
 
 
+def test_long_literals_are_found_whole():
+    # Made-up keys.
+    key = "".join(random.Random(7).choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz+/", k=6000))
+    for text in (f'private_key = "{key}"', f"auth = '{key}'", f"private_key=9{key}\nmode: x"):
+        found = secret_scan.find_secrets(text)
+        assert [k for k, _, _ in found] == ["literal"]
+        assert text[slice(*found[0][1:])].removeprefix("9") == key
+
+
 def test_literals_under_plain_spans_are_left_out():
     # Made-up keys.
     text = 'auth_key = "AKIA' + "B2" * 8 + '"\nauth_key = "pQ9-xV3_rT7z"\napi_key = "k8Jd-22xLq"'
