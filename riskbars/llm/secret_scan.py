@@ -4,7 +4,8 @@ Three patterns find plain secrets anywhere: values behind a telling name, cloud
 and long hexadecimal strings.  On top, lines that look like source code or configuration are
 lexed into name and value pairs.  A value is a string literal, a bare configuration value or
 another name; names that stand for a literal are followed back to it, through several
-assignments if need be.  A literal is scored by how sensitive the names it reaches are and by
+assignments if need be.  A bare value that could be a name, but is assigned nowhere in the text
+and ends its line, is a configuration value.  A literal is scored by how sensitive the names it reaches are and by
 how random it looks, and reported as ``literal`` when the score is high enough and no plain
 pattern covers it already.
 
@@ -35,6 +36,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 PAIR = re.compile(r"""(?<![\w.$-])["']?([A-Za-z_$][\w.$-]{0,80})["']?[ \t]{0,20}(?::=|=>|=(?!=)|:(?!:))[ \t]{0,20}"""
                   r"""(?:"([^"\n]++)"|'([^'\n]++)'|([^\s"',;(){}\[\]]++))""")
 NAME = re.compile(r"[A-Za-z_$][\w.$]*\Z")
+#: What follows the last value of a line: nothing, or a comment.
+LINE_END = re.compile(r"[ \t]*+(?:[\r\n]|\Z|(?<=[ \t])#)")
 PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 #: How strongly a part of a name says that its value is secret.
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "token": 0.8, "apikey": 1.0,
@@ -59,13 +62,16 @@ def assigned_literals(text: str, threshold: float = 0.6) -> list[tuple[int, int]
     """Spans of literals that reach a sensitive name, through constants too."""
     literals: dict[str, tuple[int, int]] = {}
     best: dict[tuple[int, int], float] = {}
-    for pair in PAIR.finditer(text):
+    pairs = list(PAIR.finditer(text))
+    names = {pair[1] for pair in pairs}
+    for pair in pairs:
         name, group = pair[1], next(g for g in (2, 3, 4) if pair[g])
         value, span = pair[group], pair.span(group)
         if group == 4 and NAME.match(value) and not (value := value.rstrip(".")).isdigit():
-            if value not in literals:
+            if value in literals:
+                span = literals[value]
+            elif value in names or not LINE_END.match(text, span[1]):
                 continue
-            span = literals[value]
         literals[name] = span
         best[span] = max(best.get(span, 0.0), sensitivity(name))
     return [(a, b) for (a, b), score in best.items()

@@ -120,6 +120,15 @@ def test_long_literals_are_found_whole():
         assert text[slice(*found[0][1:])].removeprefix("9") == key
 
 
+def test_bare_configuration_values_are_literals():
+    # Made-up credentials in made-up settings.
+    text = ("db_pwd=Xk29fjQ8sLm2\r\npassphrase: hT5wRz8Kp  # rotated\nmode: production\nexport ACCESS_KEY=Qm4Zt7Lx9\n"
+            "auth_key = load_key\nload_key = open(path)\nconnect(pwd=given_value, mode=mode)\ncredentials=bV6n.Yc3_Jd")
+    found = secret_scan.find_secrets(text)
+    assert [(k, text[a:b]) for k, a, b in found] == [
+        ("literal", v) for v in ("Xk29fjQ8sLm2", "hT5wRz8Kp", "Qm4Zt7Lx9", "bV6n.Yc3_Jd")]
+
+
 def test_literals_under_plain_spans_are_left_out():
     # Made-up keys.
     text = 'auth_key = "AKIA' + "B2" * 8 + '"\nauth_key = "pQ9-xV3_rT7z"\napi_key = "k8Jd-22xLq"'
