@@ -1,14 +1,15 @@
 """Toxicity scores from the nearest labelled examples.
 
-Examples and documents are TF-IDF vectors over the terms that tell toxic examples apart
-(words, and beginnings of words, chosen by a likelihood ratio).  The nearest examples by exact
-cosine come from an inverted index cut into blocks of examples: each term keeps its largest
-weight in every block, so a block whose best possible cosine is below the nearest found
-so far is never opened.  The neighbours vote by closeness, and a logistic curve fitted to the
-examples' own leave-one-out votes turns the vote into a probability.  The neighbours are
-returned as evidence.
-
-A document with no known term, an empty one too, gets the rate of toxic examples without any.
+Examples and documents are TF-IDF vectors over all their terms (words, and beginnings of
+words); terms that are more frequent in toxic examples weigh more, by how sure that is.  The
+nearest examples by cosine (in single precision) come from an inverted index cut into blocks of
+examples: each common term keeps its largest weight in every block, so a block whose best possible
+cosine is below the nearest found so far is never opened.  The neighbours vote by closeness, and a logistic
+curve fitted to the examples' own leave-one-out votes turns the vote into a probability.  The
+neighbours are returned as evidence.
+
+A document with no known term, an empty one too, gets the rate of toxic examples without any,
+drawn towards the rate of all examples where these are few.
 Labels are read only from the examples given to ``fit``.
 """
 
@@ -27,101 +28,163 @@ TERM = re.compile(r"[^\W\d_]+")
 #: Lengths of the beginnings of words that count as terms; they catch inflected and compound forms.
 BEGINNINGS = (4, 6)
 BLOCK = 64
+#: Blocks opened first, to learn how near the nearest examples are at least.
+FIRST_BLOCKS = 4
+#: Terms in more than a twentieth of the examples, this many at most, are kept as matrices; all others as postings.
+COMMON_TERMS = 1_500
+#: Texts that are searched together.
+TOGETHER = 128
+
+
+def terms(text: str | None) -> dict[str, int]:
+    """Counts of the words of a text in lower case and of the beginnings of longer ones, marked ``-``."""
+    words = Counter(TERM.findall((text or "").lower()))
+    counts = dict(words)
+    for k in BEGINNINGS:
+        for word, n in words.items():
+            if len(word) > k:
+                start = word[:k] + "-"
+                counts[start] = counts.get(start, 0) + n
+    return counts
 
 
-def terms(text: str | None, known: dict[str, int] | None = None) -> Counter:
-    """Counts of the words of a text in lower case and of the beginnings of longer ones, marked ``-``.
+def _weights(text: str | None, number: dict[str, int], value: np.ndarray, unseen: float) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the known terms of a text and their weights.
 
-    With ``known``, only terms in it are counted.
+    The vector of all terms has length one; terms that no example has count ``unseen`` each.
     """
-    counts: Counter = Counter()
-    for word, n in Counter(TERM.findall((text or "").lower())).items():
-        for term in (word, *[word[:k] + "-" for k in BEGINNINGS if len(word) > k]):
-            if known is None or term in known:
-                counts[term] += n
-    return counts
+    own = terms(text)
+    at = np.fromiter((number.get(term, -1) for term in own), np.int64, len(own))
+    weights = 1 + np.log(np.fromiter(own.values(), float, len(own)))
+    weights *= np.where(at >= 0, value[at], unseen) if len(value) else unseen
+    weights /= max(np.sqrt((weights ** 2).sum()), 1e-12)
+    order = np.argsort(at)[np.count_nonzero(at < 0):]
+    return at[order], weights[order]
 
 
-def _weights(text: str | None, number: dict[str, int], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Term numbers of a text and their TF-IDF weights, scaled to length one."""
-    own = {number[term]: n for term, n in terms(text, number).items()}
-    at = np.array(sorted(own), np.int64)
-    weights = (1 + np.log(np.array([own[i] for i in at.tolist()], float))) * idf[at]
-    return at, weights / max(np.sqrt((weights ** 2).sum()), 1e-12)
+def _joined(parts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The slices of an array, one after the other."""
+    return np.concatenate([parts[a:b] for a, b in zip(starts.tolist(), ends.tolist())] or [parts[:0]])
 
 
 class BlockMaxIndex:
-    """Exact search for the examples of largest cosine."""
+    """Search for the examples of largest cosine among all."""
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int) -> None:
-        self.size, blocks = len(vectors), -(-len(vectors) // BLOCK)
-        rows = np.repeat(np.arange(len(vectors)), [len(at) for at, _ in vectors])
+        self.size, self.blocks = len(vectors), -(-len(vectors) // BLOCK)
+        rows = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(at) for at, _ in vectors])
         at, weights = (np.concatenate([*x, np.zeros(0, x[0].dtype)]) for x in zip(*vectors))
-        order = np.lexsort((rows, at))
-        self.rows, self.weights = rows[order], weights[order]
-        #: Postings of term t in block b: positions bounds[t, b] to bounds[t, b + 1].
-        cells = at[order] * blocks + self.rows // BLOCK
-        self.bounds = np.searchsorted(cells, np.arange(n_terms * blocks + 1))
-        self.best = np.zeros(n_terms * blocks)
-        np.maximum.at(self.best, cells, self.weights)
-        self.best, self.blocks = self.best.reshape(n_terms, blocks), blocks
+        n = np.bincount(at, minlength=n_terms)
+        common = np.argsort(-n, kind="stable")[:COMMON_TERMS]
+        common = common[n[common] * 20 > self.size]
+        #: Place of a term among the common ones, or -1.
+        self.place = np.full(n_terms, -1, np.int32)
+        self.place[common] = np.arange(len(common))
+        place = self.place[at]
+        dense = place >= 0
+        #: Weights of common terms by block, term and example, and the largest by term and block.
+        self.common = np.zeros((self.blocks, len(common), BLOCK), np.float32)
+        self.common[rows[dense] // BLOCK, place[dense], rows[dense] % BLOCK] = weights[dense]
+        self.best = np.ascontiguousarray(self.common.max(2).T)
+        at, rows, weights = at[~dense], rows[~dense], weights[~dense]
+        order = np.argsort(at, kind="stable")
+        #: Postings of any other term t: positions bounds[t] to bounds[t + 1].
+        self.rows, self.weights = rows[order].astype(np.min_scalar_type(self.size)), weights[order].astype(np.float32)
+        self.bounds = np.searchsorted(at[order], np.arange(n_terms + 1))
+
+    def __getstate__(self) -> dict:
+        """The matrices travel to the tasks without their zeros."""
+        filled = np.flatnonzero(self.common)
+        sparse = self.common.shape, filled.astype(np.min_scalar_type(self.common.size)), self.common.ravel()[filled]
+        return {name: x for name, x in vars(self).items() if name != "best"} | {"common": sparse}
+
+    def __setstate__(self, state: dict) -> None:
+        vars(self).update(state)
+        shape, filled, weights = state["common"]
+        self.common = np.zeros(shape, np.float32)
+        self.common.ravel()[filled] = weights
+        self.best = np.ascontiguousarray(self.common.max(2).T)
 
     def nearest(self, at: np.ndarray, weights: np.ndarray, k: int, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples of largest positive cosine and the cosines; ties go to the smaller number."""
-        bound = weights @ self.best[at]
-        rows, scores = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable").tolist():
-            if bound[block] <= 0 or len(rows) == k and bound[block] < scores[-1] - 1e-12:
-                break
-            own = np.zeros(BLOCK)
-            for t, w in zip(at.tolist(), weights.tolist()):
-                cell = t * self.blocks + block
-                span = slice(self.bounds[cell], self.bounds[cell + 1])
-                own[self.rows[span] % BLOCK] += w * self.weights[span]
-            found = np.flatnonzero(own)
-            found = found[found + block * BLOCK != but]
-            rows = np.append(rows, found + block * BLOCK)
-            scores = np.append(scores, own[found].round(12))
-            order = np.lexsort((rows, -scores))[:k]
-            rows, scores = rows[order], scores[order]
-        return rows, scores
+        return self.nearest_to_all([(at, weights)], k, [but])[0]
+
+    def nearest_to_all(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int,
+                       but: list[int] | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
+        """``nearest`` for several vectors at once."""
+        own = np.zeros((len(vectors), self.best.shape[0]), np.float32)
+        scores = np.zeros((len(vectors), self.blocks, BLOCK), np.float32)
+        flat = scores.reshape(len(vectors), -1)
+        for i, (at, weights) in enumerate(vectors):
+            place = self.place[at]
+            own[i, place[place >= 0]] = weights[place >= 0]
+            at, weights = at[place < 0], weights[place < 0]
+            starts, ends = self.bounds[at], self.bounds[at + 1]
+            products = _joined(self.weights, starts, ends) * np.repeat(weights, ends - starts)
+            flat[i] = np.bincount(_joined(self.rows, starts, ends), products, flat.shape[1])
+            if but and but[i] >= 0:
+                flat[i, but[i]] = -np.inf
+        bound = own @ self.best + scores.max(2)
+        opened = np.zeros(bound.shape, bool)
+        np.put_along_axis(opened, np.argsort(-bound, 1, kind="stable")[:, :FIRST_BLOCKS], True, 1)
+        self._open(own, scores, opened)
+        seen = np.where(opened[:, :, None], scores, 0).reshape(flat.shape)
+        least = np.partition(seen, -k, 1)[:, -k] if flat.shape[1] >= k else np.zeros(len(vectors))
+        rest = ~opened & (bound > 0) & (bound >= least[:, None] - 1e-5)
+        self._open(own, scores, rest)
+        scores[~(opened | rest)] = 0
+        found = []
+        for row in flat.round(6):
+            rows = np.flatnonzero(row >= max(np.partition(row, -k)[-k], 1e-6)) if len(row) >= k else np.flatnonzero(row > 0)
+            rows = rows[np.lexsort((rows, -row[rows]))[:k]]
+            found.append((rows, row[rows].astype(float)))
+        return found
+
+    def _open(self, own: np.ndarray, scores: np.ndarray, wanted: np.ndarray) -> None:
+        """Add what the common terms give to the scores of the wanted blocks."""
+        for block in np.flatnonzero(wanted.any(0)).tolist():
+            texts = np.flatnonzero(wanted[:, block])
+            scores[texts, block] += own[texts] @ self.common[block]
 
 
 class NearestExamples:
     """Labelled examples with their index and the calibration of their votes."""
 
-    def __init__(self, ids: list[int], labels: list[int], vectors: list, number: dict[str, int], idf: np.ndarray,
-                 neighbours: int) -> None:
+    def __init__(self, ids: list[int], labels: list[int], vectors: list, number: dict[str, int], value: np.ndarray,
+                 unseen: float, neighbours: int) -> None:
         # Examples with the same leading term side by side give blocks with few, high maxima.
-        lead = [int(at[w.argmax()]) if len(at) else len(idf) for at, w in vectors]
+        lead = [int(at[w.argmax()]) if len(at) else len(value) for at, w in vectors]
         order = sorted(range(len(ids)), key=lambda i: (lead[i], ids[i]))
         self.ids, self.labels = np.array(ids, np.int64)[order], np.array(labels, float)[order]
         vectors = [vectors[i] for i in order]
-        self.number, self.idf, self.k = number, idf, neighbours
-        self.index = BlockMaxIndex(vectors, len(idf)) if vectors else None
+        self.number, self.value, self.unseen, self.k = number, value, unseen, neighbours
+        self.index = BlockMaxIndex(vectors, len(value)) if vectors else None
         bare = np.array([not len(at) for at, _ in vectors], bool)
-        self.bare = float((self.labels[bare].sum() + 1) / (bare.sum() + 2))
+        rate = (self.labels.sum() + 1) / (len(ids) + 2)
+        self.bare = float((self.labels[bare].sum() + 2 * rate) / (bare.sum() + 2))
         self.curve = (0.0, 0.0)
-        own = [(self._vote(*self.index.nearest(*v, neighbours, but=i)), self.labels[i])
-               for i, v in enumerate(vectors) if len(v[0])]
+        known = np.flatnonzero(~bare)
+        own = [self._vote(*found) for i in range(0, len(known), TOGETHER) for found in self.index.nearest_to_all(
+            [vectors[j] for j in known[i:i + TOGETHER]], neighbours, known[i:i + TOGETHER].tolist())]
         if own:
-            self.curve = _logistic(*np.array(own).T)
+            self.curve = _logistic(np.array(own), self.labels[known])
 
     def _vote(self, rows: np.ndarray, scores: np.ndarray) -> float:
         """Share of toxic neighbours, each counting by the inverse of its distance; one half if there are none."""
         weights = 1 / (1.05 - scores)
         return float((weights @ self.labels[rows] + 0.05) / (weights.sum() + 0.1))
 
-    def score(self, text: str | None) -> tuple[float, list[dict]]:
-        """Probability that a text is toxic, and its nearest examples."""
-        at, weights = _weights(text, self.number, self.idf)
-        if not len(at):
-            return self.bare, []
-        rows, scores = self.index.nearest(at, weights, self.k)
+    def score(self, texts: list[str | None]) -> list[tuple[float, list[dict]]]:
+        """Probability that each text is toxic, and its nearest examples."""
+        vectors = [_weights(text, self.number, self.value, self.unseen) for text in texts]
+        known = [i for i, (at, _) in enumerate(vectors) if len(at)]
+        scored: list[tuple[float, list[dict]]] = [(self.bare, [])] * len(texts)
         slope, shift = self.curve
-        evidence = [{"doc_id": int(self.ids[r]), "cosine": float(s), "toxic": int(self.labels[r])}
-                    for r, s in zip(rows, scores)]
-        return float(1 / (1 + np.exp(-(slope * self._vote(rows, scores) + shift)))), evidence
+        for i, (rows, scores) in zip(known, self.index.nearest_to_all([vectors[i] for i in known], self.k) if known else []):
+            evidence = [{"doc_id": int(self.ids[r]), "cosine": float(s), "toxic": int(self.labels[r])}
+                        for r, s in zip(rows, scores)]
+            scored[i] = float(1 / (1 + np.exp(-(slope * self._vote(rows, scores) + shift)))), evidence
+        return scored
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -134,11 +197,24 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
-def fit(examples: DataFrame, n_terms: int = 2_000, neighbours: int = 15) -> NearestExamples:
+def term_values(n: np.ndarray, toxic: np.ndarray, examples: int, toxic_examples: int) -> np.ndarray:
+    """Weights of terms that ``n`` examples have, ``toxic`` of them toxic ones.
+
+    The inverse document frequency, raised for terms that lean toxic by the root of the likelihood ratio.
+    """
+    rate = toxic_examples / max(examples, 1)
+
+    def part(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        return seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))
+
+    ratio = 2 * (part(toxic, n * rate) + part(n - toxic, n * (1 - rate)))
+    return np.log((examples + 1) / n) * (1 + np.sqrt(np.where(toxic > n * rate, np.maximum(ratio, 0), 0)))
+
+
+def fit(examples: DataFrame, neighbours: int = 15) -> NearestExamples:
     """Index labelled examples (``doc_id``, ``text``, ``toxic``), all of which are held on the driver as vectors.
 
-    Rows without a label are skipped.  Terms are those that occur in five examples or more and whose association with toxic ones is beyond chance
-    (likelihood ratio over 25), the strongest ``n_terms`` of them.
+    Rows without a label are skipped.
     """
     drawn = examples.filter("toxic IS NOT NULL")
 
@@ -147,26 +223,20 @@ def fit(examples: DataFrame, n_terms: int = 2_000, neighbours: int = 15) -> Near
         return pd.Series([list(terms(t)) for t in texts], dtype=object)
 
     n, toxic = drawn.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    with_term = (drawn.select("toxic", F.explode(own_terms("text")).alias("term")).groupBy("term")
-                 .agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).filter("n >= 5"))
-
-    def part(seen: Column, expected: Column) -> Column:
-        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
-
-    rate = F.lit(toxic / max(n, 1))
-    ratio = 2 * (part(F.col("toxic"), F.col("n") * rate) + part(F.col("n") - F.col("toxic"), F.col("n") * (1 - rate)))
-    top = (with_term.withColumn("ratio", ratio).filter((F.col("ratio") > 25) & (F.col("toxic") > F.col("n") * rate))
-           .orderBy(F.desc("ratio"), "term").limit(n_terms).collect())
-    number = {r["term"]: i for i, r in enumerate(top)}
-    idf = np.log((n + 1) / np.array([r["n"] for r in top], float)) if top else np.zeros(0)
+    found = (drawn.select("toxic", F.explode(own_terms("text")).alias("term")).groupBy("term")
+             .agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).toArrow().sort_by("term"))
+    number = {term: i for i, term in enumerate(found["term"].to_pylist())}
+    value = term_values(found["n"].to_numpy().astype(float), found["toxic"].to_numpy().astype(float), n, toxic)
+    unseen = float(np.log(n + 1))
 
-    @F.pandas_udf("at array<bigint>, weights array<double>")
+    @F.pandas_udf("at array<int>, weights array<double>")
     def vector(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_weights(t, number, idf) for t in texts], columns=["at", "weights"])
+        return pd.DataFrame([_weights(t, number, value, unseen) for t in texts], columns=["at", "weights"])
 
-    rows = drawn.select("doc_id", "toxic", vector("text").alias("v")).select("doc_id", "toxic", "v.*").collect()
-    return NearestExamples([r["doc_id"] for r in rows], [r["toxic"] for r in rows],
-                           [(np.array(r["at"], np.int64), np.array(r["weights"], float)) for r in rows], number, idf, neighbours)
+    rows = drawn.select("doc_id", "toxic", vector("text").alias("v")).select("doc_id", "toxic", "v.*").toArrow()
+    vectors = [(at.values.to_numpy().astype(np.int64), weights.values.to_numpy())
+               for at, weights in zip(rows["at"], rows["weights"])]
+    return NearestExamples(rows["doc_id"].to_pylist(), rows["toxic"].to_pylist(), vectors, number, value, unseen, neighbours)
 
 
 def score(text: Column | str, examples: NearestExamples) -> Column:
@@ -174,6 +244,7 @@ def score(text: Column | str, examples: NearestExamples) -> Column:
     @F.pandas_udf("score double, evidence array<struct<doc_id: bigint, cosine: double, toxic: int>>")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame([examples.score(t) for t in texts], columns=["score", "evidence"])
+            yield pd.DataFrame([found for i in range(0, len(texts), TOGETHER) for found in examples.score(texts[i:i + TOGETHER].tolist())],
+                               columns=["score", "evidence"])
 
     return scored(text)

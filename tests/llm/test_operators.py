@@ -148,6 +148,17 @@ def test_scores_separate_labels(spark, empty):
     assert docs.select(quality.score("text", quality.fit(nothing.withColumnRenamed("toxic", "quality"))).alias("s")).filter("s = 0.5").count() == 302
 
 
+def test_whole_texts_are_compared_when_toxic_labels_are_rare(spark):
+    # Made-up words stand for abuse; only three of 300 examples have them.
+    rows = [(i, f"plain text number{i} with good will", 0) for i in range(297)]
+    rows += [(i, "vilewort grimslug", 1) for i in range(297, 300)]
+    index = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    filler = " ".join(a + b + "q" for a in "abcdefgh" for b in "klmnoprs")
+    (short, near), (_, far), (clean, others) = index.score(["vilewort", f"vilewort {filler}", "good will"])
+    assert [e["doc_id"] for e in near] == [297, 298, 299] and others[0]["toxic"] == 0
+    assert short > clean and far[0]["cosine"] < 0.8 * near[0]["cosine"]
+
+
 def test_odd_texts_pass_through(docs, empty):
     profiles = language.fit_profiles(docs)
     found = {r.doc_id: r.found.lang_pred for r in docs.select("doc_id", language.identify("text", profiles).alias("found")).collect()}
