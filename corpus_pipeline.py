@@ -18,10 +18,14 @@ from riskbars.session import run_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep documents in a recognised language, and name the language where it was missing."""
+    """Keep documents in a recognised language, and name the language where it was missing.
+
+    When no document names a language, none can be recognised, and all texts with letters are kept.
+    """
     profiles = language.fit_profiles(docs.filter(~held_out(3, 1)))
     found = docs.select(F.struct(*docs.columns).alias("row"), language.identify("text", profiles).alias("found"))
-    known = found.filter(F.col("found.lang_pred") != language.UNDETERMINED)
+    recognised = F.col("found.lang_pred") != language.UNDETERMINED
+    known = found.filter(recognised if profiles.languages else F.col("row.text").rlike(r"\p{L}"))
     lang = F.coalesce("row.lang", "found.lang_pred").alias("lang")
     return known.select(*[lang if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
 

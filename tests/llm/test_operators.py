@@ -166,6 +166,12 @@ def test_odd_texts_pass_through(docs, empty):
     assert docs.select(secret_scan.scan("text").alias("s")).filter("size(s) = 0").count() == docs.count()
 
 
+def test_corpus_without_language_labels_is_kept(spark, docs):
+    kept = corpus_pipeline.identify_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == set(range(60)) - {7, 8, 9, 10}
+
+
 def test_pipeline(spark, docs, empty, scratch):
     for name, table in (("full", docs.drop("score", "shard")), ("empty", empty.drop("score", "shard"))):
         table.write.parquet(f"{scratch}/{name}/documents.parquet")
