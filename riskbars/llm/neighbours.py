@@ -5,6 +5,7 @@ are left, and every vector of the table belongs to one leaf.  A query walks the
 first: a priority queue holds nodes by the largest inner product that their ball can hold, and
 the best is opened next until enough leaves are found.  How many are enough is calibrated: the
 number of leaves is widened until sample queries find the wanted share of their true neighbours.
+A query whose leaves hold too few vectors for all its neighbours goes on to further ones.
 Each query also knows how near the sample's vectors in its leaves are; the nearest of all vectors there
 are at least as near, so leaves return nothing farther.
 
@@ -154,9 +155,23 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0
     def leaf_of(rows: pd.Series) -> pd.Series:
         return pd.Series(tree.assign(np.stack(rows)) if len(rows) else [], dtype=np.int64)
 
+    held = materialize(distinct.select("vector", "ids", leaf_of("vector").alias("leaf")))
+    # One number a leaf, and the tree has no more leaves than the sample has vectors.
+    sizes = {r["leaf"]: r["n"] for r in held.groupBy("leaf").agg(F.sum(F.size(F.array_distinct("ids"))).alias("n")).collect()}
+
+    def leaves_for(query: np.ndarray) -> list[int]:
+        leaves, candidates = [], 0
+        for leaf in tree.visit(query):
+            # The query itself may be among the candidates.
+            if len(leaves) >= visits and candidates > k:
+                break
+            leaves.append(leaf)
+            candidates += sizes.get(leaf, 0)
+        return leaves
+
     @F.pandas_udf("leaves array<bigint>, bound double")
     def search(rows: pd.Series) -> pd.DataFrame:
-        leaves = [[leaf for leaf, _ in zip(tree.visit(q), range(visits))] for q in rows]
+        leaves = [leaves_for(q) for q in rows]
         bounds = np.full(len(rows), -np.inf)
         for i, (q, own) in enumerate(zip(rows, leaves)):
             near = sample[np.isin(sample_leaf, own)] @ q
@@ -164,7 +179,6 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0
             bounds[i] = np.partition(near, -k - 1)[-k - 1] if len(near) > k else -np.inf
         return pd.DataFrame({"leaves": leaves, "bound": bounds})
 
-    held = materialize(distinct.select("vector", "ids", leaf_of("vector").alias("leaf")))
     asked = materialize(vectors.filter(is_query)
                         .select(F.col("id").alias("query_id"), F.col("vector").alias("target"), search("vector").alias("found"))
                         .select("query_id", "target", "found.bound", F.explode("found.leaves").alias("leaf")))

@@ -133,6 +133,15 @@ def test_nearest_vectors(spark):
     assert neighbours.nearest(vectors.filter("id < 0"), F.lit(True)).count() == 0
 
 
+def test_outliers_have_all_their_neighbours(spark):
+    rng = np.random.default_rng(10)
+    centres = rng.normal(size=(8, 6)) * 50
+    x = np.concatenate([centres[np.arange(800) % 8] + rng.normal(size=(800, 6)), rng.normal(size=(6, 6)) * 2000])
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, vector array<double>")
+    found = neighbours.nearest(vectors, F.col("id") >= 790, k=20, recall=0.5).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == {i: 20 for i in range(790, 806)}
+
+
 def test_scores_separate_labels(spark, empty):
     # Made-up words stand for abuse.
     bad = [(i, f"plain text number{i} with " + ("vilewort grimslug" if i % 3 == 0 else "good will"), i % 3 == 0) for i in range(300)]
