@@ -7,6 +7,20 @@ from pyspark.sql import functions as F
 
 from riskbars.sources.sinks import materialize
 
+#: How many tasks the links of one node are spread over.
+SPREAD = 64
+
+
+def _with_lowest(links: DataFrame) -> DataFrame:
+    """Links (a, b) with ``low``, the smallest b of each a.
+
+    The links of a node are dealt into portions; the node's portions, not its links, meet to find the smallest.
+    """
+    dealt = links.withColumn("portion", F.pmod(F.xxhash64("b"), F.lit(SPREAD)))
+    portions = dealt.groupBy("a", "portion").agg(F.min("b").alias("least"))
+    lowest = portions.groupBy("a").agg(F.min("least").alias("low"))
+    return dealt.join(portions.join(lowest, "a").drop("least"), ["a", "portion"]).drop("portion")
+
 
 def connected(links: DataFrame) -> DataFrame:
     """Map every node that occurs in ``links`` (a, b) to the smallest node it can reach.
@@ -26,10 +40,8 @@ def connected(links: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
                 edges.select("b", "b").distinct())
         before = state
-        both = edges.union(edges.select("b", "a"))
-        low = both.groupBy("a").agg(F.least(F.first("a"), F.min("b")).alias("low"))
-        large = both.filter("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        low = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(low, "a")
+        large = _with_lowest(edges.union(edges.select("b", "a"))).filter("b > a").select(
+            F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct()
+        small = _with_lowest(large)
         edges = materialize(small.select("a", F.col("low").alias("b"))
                             .union(small.filter("b > low").select("b", "low")).distinct())

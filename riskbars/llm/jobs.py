@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskbars.llm import (bpe, exact_dedup, language, mixing, neighbours, quality, secret_scan, sharding, simhash, toxicity)
+from riskbars.llm import (bpe, conversation_tree, exact_dedup, language, mixing, neighbours, quality, secret_scan, sharding, shingle_join,
+                          simhash, toxicity)
 from riskbars.llm.examples import labelled_examples
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -104,3 +105,17 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """The group of equal texts of every document, and whether it is the one that stays."""
     return exact_dedup.exact_groups(read(spark, root, "documents"))
+
+
+def conversation_nodes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Nodes of the prefix tree of ``turns``, each with a digest of the conversations that end there."""
+    nodes, ends = conversation_tree.prefix_tree(turns, conversations)
+    nobody = F.sha2(F.lit("").cast("binary"), 256)
+    return nodes.join(conversation_tree.member_digests(ends), "ends", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_words").alias("saved_tokens"),
+        F.coalesce("ids_sha256", nobody).alias("ends_sha256"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Number of distinct three-word shingles of every document, and its component by Jaccard similarity of 0.9 or more."""
+    return shingle_join.similar_documents(read(spark, root, "documents"), shingle_words=3, percent=90)
