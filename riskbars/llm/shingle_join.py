@@ -33,6 +33,14 @@ from riskbars.sources.sinks import materialize
 LEADERS, MORE = 4, 8
 #: Sets with one signature are joined in portions of about this many.
 CHUNK = 16_384
+#: A table of ids with at most this many rows is broadcast; a larger one is joined by shuffling.
+FEW = 1_000_000
+
+
+def _if_few(ids: DataFrame) -> DataFrame:
+    """A written table of ids or signatures, marked for broadcasting if it is small."""
+    ids = materialize(ids)
+    return F.broadcast(ids) if ids.count() <= FEW else ids
 
 
 def shingle_set(text: str | None, shingle_words: int) -> np.ndarray:
@@ -98,7 +106,7 @@ def _elements(text: Column | str, shingle_words: int) -> Column:
 
 def _verified(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of documents whose shingle sets are similar enough."""
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    named = _if_few(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     sets = materialize(docs.select("doc_id", "text").join(named, "doc_id", "left_semi")
                        .select("doc_id", _elements("text", shingle_words).alias("elements")))
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("elements").alias("one")), "a")
@@ -116,7 +124,7 @@ def _meetings(sets: DataFrame) -> DataFrame:
     shared = dealt.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high"),
                                          F.bit_xor(F.xxhash64("node")).alias("members")).filter("low < high")
     kept = shared.groupBy("n", "low", "high", "members").agg(F.min("bucket").alias("bucket")).select("bucket", "n")
-    return dealt.join(kept, "bucket")
+    return dealt.join(_if_few(kept), "bucket")
 
 
 def similar_links(docs: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -151,7 +159,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     """
     described = materialize(docs.select("doc_id", _described("text", shingle_words, percent).alias("set")).select("doc_id", "set.*"))
     firsts = materialize(described.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node")))
-    sets = described.join(firsts.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    sets = described.join(_if_few(firsts.select(F.col("node").alias("doc_id"))), "doc_id", "left_semi")
     roots = similar_links(docs, sets.select("doc_id", "signatures"), shingle_words, percent)
     # Written out, so that both sides of the last join are shuffled and a set with very many copies can be split.
     groups = materialize(firsts.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("component_id")))
