@@ -8,7 +8,7 @@ return are paired with the index's; over the last ``window`` such pairs
 Both log returns are 4-place values, so the co-moments are exact integer running
 sums (units of 0.0001) and only the final division and square root are in double.
 The index side is one row per trading date, bounded by the calendar, and is
-joined by broadcast after a size check.
+joined by broadcast.
 """
 
 from __future__ import annotations

@@ -18,6 +18,7 @@ from riskbars.operators.cleaning import clean_prices
 from riskbars.operators.returns import daily_returns
 from riskbars.operators.rolling import rolling_metrics
 from riskbars.sources.sinks import materialize
+from riskbars.sources.versions import append_path
 
 # Bars needed before the first recomputed row: the widest window plus the previous close.
 LOOKBACK_BARS = 253
@@ -78,7 +79,8 @@ def extend_rolling_metrics(bars: DataFrame, stored: DataFrame, since: dt.date) -
 def append_new_metrics(spark: SparkSession, bars: DataFrame, stored_path: str, since: dt.date) -> DataFrame:
     """Append to the stored metrics table at ``stored_path`` the rows dated after ``since``
     that it lacks, and return them; a rerun with the same ``since`` appends nothing."""
-    new_rows = materialize(extend_rolling_metrics(bars, spark.read.parquet(stored_path), since))
+    current = append_path(spark, stored_path)
+    new_rows = materialize(extend_rolling_metrics(bars, spark.read.parquet(current), since))
     if not new_rows.isEmpty():
-        new_rows.write.mode("append").parquet(stored_path)
+        new_rows.write.mode("append").parquet(current)
     return new_rows

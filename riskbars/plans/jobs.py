@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskbars import schemas
-from riskbars.operators import audit, cleaning, feed as feeds, ingest, periods, quality, reports, risk, signals
+from riskbars.operators import (
+    audit, cleaning, feed as feeds, history, ingest, names, periods, quality, reports, risk, signals,
+)
 from riskbars.operators.adjustment import readjust_history
 from riskbars.operators.benchmarks import DEFAULT_ALIASES, benchmark_base as base_rows, closes_by_date
 from riskbars.operators.returns import daily_returns as returns_of, with_returns
@@ -25,7 +27,7 @@ from riskbars.operators.signals import crossover_signals
 from riskbars.operators.summary import index_risk_return_summary as index_summary_of
 from riskbars.plans import marts
 from riskbars.session import run_folder
-from riskbars.sources import publish_view, read_optional, read_table, table_path
+from riskbars.sources import publish_view, read_optional, read_sectors_csv, read_table, table_path
 from riskbars.sources.sinks import materialize
 from riskbars.sources.versions import read_together, replace_together
 
@@ -88,6 +90,14 @@ def readjust_price_history(spark: SparkSession, root: str, out: str | None = Non
     return _publish(readjust_history(clean_prices(spark, root)), out, "prices_readjusted")
 
 
+def bars_as_known(spark: SparkSession, root: str, moments: Sequence[dt.datetime] | None = None,
+                  out: str | None = None) -> DataFrame:
+    """The deduplicated stock bars as they were known at each of ``moments`` (by default the evenings of
+    the last days of 2019 to 2026), answered from a table of all versions of each bar, which is written first."""
+    chosen = moments if moments is not None else [dt.datetime(y, 12, 31, 18, tzinfo=UTC) for y in range(2019, 2027)]
+    return history.known_at(_publish(history.bar_versions(clean_prices(spark, root)), out, "price_versions"), chosen)
+
+
 def quarantine_invalid_bars(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the stock rows the staging filter drops, with the reason, to their own table."""
     return _publish(cleaning.quarantine_invalid_bars(raw_prices(spark, root)), out, "quarantined_bars")
@@ -112,9 +122,12 @@ def publish_staging_views(spark: SparkSession, root: str) -> DataFrame:
         "UNION ALL SELECT 'rolling_metrics', count(*) FROM rolling_metrics")
 
 
-def load_sectors_seed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Publish the sector dimension, every column a string and unchanged."""
-    return _publish(read_table(spark, root, "sectors"), out, "sectors")
+def load_sectors_seed(spark: SparkSession, root: str, out: str | None = None, csv: str | None = None) -> DataFrame:
+    """Publish the sector dimension, every column a string and unchanged.
+
+    It is read from the CSV file ``csv``, as which it is kept by hand, or else from the lake folder.
+    """
+    return _publish(read_sectors_csv(spark, csv) if csv else read_table(spark, root, "sectors"), out, "sectors")
 
 
 # ---------------------------------------------------------------- metrics
@@ -149,7 +162,7 @@ def benchmark_base(spark: SparkSession, root: str,
 def stock_performance(spark: SparkSession, root: str,
                       aliases: Mapping[str, str] = DEFAULT_ALIASES) -> DataFrame:
     """The daily mart, not stored."""
-    return marts.stock_performance(stock_bars(spark, root), index_bars(spark, root),
+    return marts.stock_performance(stock_bars(spark, root), clean_benchmarks(spark, root),
                                    read_table(spark, root, "sectors"), aliases)
 
 
@@ -179,7 +192,7 @@ def publish_marts(spark: SparkSession, root: str, out: str | None = None, as_of:
     path = f"{out or run_folder(spark, 'publish_marts')}/marts"
     # Both marts share these frames, and with them one listing of the raw files.
     bars, sectors = stock_bars(spark, root), read_table(spark, root, "sectors")
-    replace_together({"stock_performance": marts.stock_performance(bars, index_bars(spark, root), sectors),
+    replace_together({"stock_performance": marts.stock_performance(bars, clean_benchmarks(spark, root), sectors),
                       "risk_return_summary": marts.risk_return_summary(bars, sectors, as_of)}, path)
     now = read_together(spark, path)
     daily, summary = now["stock_performance"], now["risk_return_summary"]
@@ -359,6 +372,13 @@ def name_mismatches(spark: SparkSession, root: str) -> DataFrame:
                                  read_table(spark, root, "sectors"))
 
 
+def stock_name_matches(spark: SparkSession, root: str, legal_forms: Sequence[str] = names.LEGAL_FORMS) -> DataFrame:
+    """Stocks and sector entries of different tickers whose company names are alike."""
+    stocks = read_table(spark, root, "universe").where(F.col("asset_class") == "stock")
+    companies = read_table(spark, root, "sectors").select("ticker", F.col("company_name").alias("name"))
+    return names.name_matches(stocks, companies, legal_forms)
+
+
 def null_counts_by_column(spark: SparkSession, root: str) -> DataFrame:
     """NULL and NaN counts of every column of both raw tables."""
     return audit.null_counts_by_column(raw_prices(spark, root), "raw_daily_prices").unionByName(

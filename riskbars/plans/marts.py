@@ -3,7 +3,7 @@
 ``stock_performance`` is the daily mart: one row per stock metrics row with
 crossover flags, sector labels and index levels rebased to a shared base date,
 stacked with one row per index bar.  ``risk_return_summary`` is the per-stock
-summary.  Both start from deduplicated bars, so every (ticker, date) is unique.
+summary.  Both start from deduplicated stock bars, so every (ticker, date) is unique.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from riskbars.functions import PRICE, decimal_type, pct
 from riskbars.operators.benchmarks import DEFAULT_ALIASES, base_close, closes_by_date
+from riskbars.operators.cleaning import dedupe_bars
 from riskbars.operators.returns import series_window, with_returns
 from riskbars.operators.rolling import with_rolling
 from riskbars.operators.signals import with_crossovers
@@ -43,15 +44,18 @@ def performance_columns(aliases: Mapping[str, str] = DEFAULT_ALIASES) -> list[st
     ] + [f"{a}_close" for a in aliases.values()] + [f"{a}_normalized" for a in aliases.values()])
 
 
-def stock_rows(bars: DataFrame, index_bars: DataFrame, sectors: DataFrame,
+def stock_rows(bars: DataFrame, staged_indices: DataFrame, sectors: DataFrame,
                aliases: Mapping[str, str] = DEFAULT_ALIASES) -> DataFrame:
-    """Stock rows of the daily mart from deduplicated stock and index bars."""
+    """Stock rows of the daily mart from deduplicated stock bars and the staging view of the indices.
+
+    An index level is the latest load's close; its base is the least close of all staged rows of the base date.
+    """
     metrics = with_crossovers(with_rolling(with_returns(bars, keep_first_close=True)))
     labels = sectors.select("ticker", "company_name", "sector", "industry")
     # One row a calendar day.
-    levels = F.broadcast(closes_by_date(index_bars, aliases))
+    levels = F.broadcast(closes_by_date(dedupe_bars(staged_indices, "index_name"), aliases))
     rebased = {
-        f"{alias}_normalized": pct(F.col(f"{alias}_close"), base_close(index_bars, ticker), 4)
+        f"{alias}_normalized": pct(F.col(f"{alias}_close"), base_close(staged_indices, ticker), 4)
         for ticker, alias in aliases.items()
     }
     return (metrics.drop("company_name")
@@ -84,8 +88,12 @@ def index_rows(index_bars: DataFrame, aliases: Mapping[str, str] = DEFAULT_ALIAS
     return index_bars.withColumns(cols).select(*performance_columns(aliases))
 
 
-def stock_performance(bars: DataFrame, index_bars: DataFrame, sectors: DataFrame,
+def stock_performance(bars: DataFrame, staged_indices: DataFrame, sectors: DataFrame,
                       aliases: Mapping[str, str] = DEFAULT_ALIASES) -> DataFrame:
-    """The daily mart: stock rows stacked with index rows, told apart by ``row_type``."""
-    return stock_rows(bars, index_bars, sectors, aliases).unionByName(index_rows(index_bars, aliases))
+    """The daily mart: stock rows stacked with index rows, told apart by ``row_type``.
+
+    ``bars`` are deduplicated; ``staged_indices`` is the staging view of the indices.
+    """
+    indices = index_rows(dedupe_bars(staged_indices, "index_name"), aliases)
+    return stock_rows(bars, staged_indices, sectors, aliases).unionByName(indices)
 

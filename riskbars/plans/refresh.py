@@ -3,7 +3,8 @@ freshness and run the data tests.
 
 Inputs (feed, universe, sectors) are read from ``inputs_root``; the raw tables
 live in the writable lake folder ``lake_root``; marts and check results are
-published under ``out``.
+published under ``out``.  Readers get both new marts at once, or both old ones
+(``read_together(spark, f"{out}/marts")``).
 """
 
 from __future__ import annotations
@@ -13,14 +14,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskbars import schemas
 from riskbars.operators import ingest, quality
-from riskbars.operators.cleaning import clean_prices, deduplicated_benchmarks, deduplicated_prices
+from riskbars.operators.cleaning import clean_benchmarks, clean_prices, deduplicated_prices
 from riskbars.operators.returns import daily_returns
 from riskbars.operators.rolling import rolling_metrics
 from riskbars.plans import marts
-from riskbars.sources import read_optional, read_table, table_path
+from riskbars.sources import read_table, table_path
 from riskbars.sources.sinks import materialize
+from riskbars.sources.versions import read_together, replace_together
 
 
 def daily_refresh(spark: SparkSession, inputs_root: str, lake_root: str, out: str, as_of: dt.date,
@@ -34,19 +35,17 @@ def daily_refresh(spark: SparkSession, inputs_root: str, lake_root: str, out: st
     stocks = ingest.incremental_load(spark, feed, universe, stock_path, as_of, load_time, "stock")
     indices = ingest.incremental_load(spark, feed, universe, index_path, as_of, load_time, "index")
 
-    raw = spark.read.schema(schemas.RAW_DAILY_PRICES).parquet(stock_path)
-    raw_index = spark.read.schema(schemas.RAW_BENCHMARK_PRICES).parquet(index_path)
+    # What readers of the raw tables see now: a merge or a resumed load may have replaced their files.
+    tables = {name: read_table(spark, lake_root, name) for name in ("raw_daily_prices", "raw_benchmark_prices")}
+    raw = tables["raw_daily_prices"]
     bars = materialize(deduplicated_prices(raw))
-    index_bars = materialize(deduplicated_benchmarks(raw_index))
-    performance = marts.stock_performance(bars, index_bars, sectors)
-    performance.write.mode("overwrite").parquet(f"{out}/stock_performance")
-    summary = marts.risk_return_summary(bars, sectors, as_of)
-    summary.write.mode("overwrite").parquet(f"{out}/risk_return_summary")
-    performance = spark.read.parquet(f"{out}/stock_performance")
-    summary = spark.read.parquet(f"{out}/risk_return_summary")
+    replace_together({
+        "stock_performance": marts.stock_performance(bars, clean_benchmarks(tables["raw_benchmark_prices"]), sectors),
+        "risk_return_summary": marts.risk_return_summary(bars, sectors, as_of),
+    }, f"{out}/marts")
+    published = read_together(spark, f"{out}/marts")
+    performance, summary = published["stock_performance"], published["risk_return_summary"]
 
-    tables = {name: read_optional(spark, table_path(lake_root, name), schemas.TABLE_SCHEMAS[name])
-              for name in ("raw_daily_prices", "raw_benchmark_prices")}
     freshness = quality.check_freshness(spark, tables, now)
     freshness.write.mode("overwrite").parquet(f"{out}/source_freshness")
     tests = quality.run_data_tests({

@@ -96,10 +96,10 @@ WITH clean AS (
     FROM index_bars GROUP BY date
 ), bases AS (
     SELECT
-        (SELECT min(close_price) FROM index_bars WHERE ticker = '^ALPX'
-            AND date = (SELECT min(date) FROM index_bars)) AS main_base,
-        (SELECT min(close_price) FROM index_bars WHERE ticker = '^NMX5'
-            AND date = (SELECT min(date) FROM index_bars)) AS us_base
+        (SELECT min(close_price) FROM clean_index WHERE ticker = '^ALPX'
+            AND date = (SELECT min(date) FROM clean_index)) AS main_base,
+        (SELECT min(close_price) FROM clean_index WHERE ticker = '^NMX5'
+            AND date = (SELECT min(date) FROM clean_index)) AS us_base
 ), stock_units AS (
     SELECT f.*, s.company_name AS label_name, s.sector, s.industry, l.main_index_close, l.us_index_close,
         CAST(f.close_price * 1000000000 AS HUGEINT) AS cu, CAST(fc.first_close * 1000000000 AS HUGEINT) AS fu,

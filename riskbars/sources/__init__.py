@@ -1,15 +1,9 @@
 """Table readers under fixed schemas, and the sinks that write tables."""
 
-from riskbars.sources.sinks import (
-    append_table, combine_batches, materialize, publish_view, replace_table, write_partitioned,
-)
-from riskbars.sources.tables import (
-    read_bars, read_feed, read_optional, read_sectors, read_sectors_csv, read_table,
-    read_universe, table_path,
-)
+from riskbars.sources.sinks import append_table, materialize, publish_view, replace_table
+from riskbars.sources.tables import read_optional, read_sectors_csv, read_table, table_path
 
 __all__ = [
-    "append_table", "combine_batches", "materialize", "publish_view", "read_bars", "read_feed", "read_optional",
-    "read_sectors", "read_sectors_csv", "read_table", "read_universe", "replace_table",
-    "table_path", "write_partitioned",
+    "append_table", "materialize", "publish_view", "read_optional", "read_sectors_csv", "read_table", "replace_table",
+    "table_path",
 ]

@@ -40,28 +40,7 @@ def replace_table(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
     return read_current(df.sparkSession, path, schema)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write a folder with one sub-folder per value of ``partition_by``, replacing it.
-
-    The rebalance hint sizes the write tasks by bytes, so each value gets a few
-    files of reasonable size instead of one small file per task.
-    """
-    df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-
-
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a dataset to SQL under ``name`` without storing it."""
     df.createOrReplaceTempView(name)
     return df
-
-
-def combine_batches(batches: list[DataFrame], schema: T.StructType) -> DataFrame:
-    """Concatenate per-symbol batches by column name, keeping duplicates; no batches gives
-    an empty DataFrame of ``schema``."""
-    from functools import reduce
-
-    from pyspark.sql import SparkSession
-
-    if not batches:
-        return SparkSession.getActiveSession().createDataFrame([], schema)
-    return reduce(lambda a, b: a.unionByName(b), [b.to(schema) for b in batches])

@@ -35,27 +35,9 @@ def read_optional(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         raise
 
 
-def read_bars(spark: SparkSession, root: str, kind: str = "stock") -> DataFrame:
-    """The raw stock (``kind='stock'``) or index (``kind='index'``) bar table."""
-    name = "raw_daily_prices" if kind == "stock" else "raw_benchmark_prices"
-    return read_table(spark, root, name)
-
-
-def read_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Landed vendor deliveries."""
-    return read_table(spark, root, "feed_bars")
-
-
-def read_universe(spark: SparkSession, root: str) -> DataFrame:
-    """The symbols the loader requests, with asset class and exchange time zone."""
-    return read_table(spark, root, "universe")
-
-
-def read_sectors(spark: SparkSession, root: str) -> DataFrame:
-    """The hand-kept sector dimension."""
-    return read_table(spark, root, "sectors")
-
-
 def read_sectors_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The sector dimension from a CSV file with a header row, every column a string."""
-    return spark.read.schema(schemas.SECTORS).option("header", True).csv(path)
+    """The sector dimension from a CSV file with a header row, every column a string.
+
+    A quoted value may hold commas, line breaks and doubled quotes; an empty one is NULL.
+    """
+    return spark.read.schema(schemas.SECTORS).options(header=True, multiLine=True, escape='"').csv(path)

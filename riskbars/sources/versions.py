@@ -23,14 +23,15 @@ _VERSION = "_version-"
 _made: dict[str, int] = {}
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
     where = spark._jvm.org.apache.hadoop.fs.Path(path)
     return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
 
 
 def _newest(spark: SparkSession, path: str) -> int | None:
     """Number of the newest version of a table; None for a plain or absent one."""
-    files, where = _file_system(spark, path)
+    files, where = file_system(spark, path)
     if not files.exists(where) or files.getFileStatus(where).isFile():
         return None
     names = [s.getPath().getName() for s in files.listStatus(where)]
@@ -42,7 +43,7 @@ def current_parts(spark: SparkSession, path: str) -> dict[str, str] | None:
     version = _newest(spark, path)
     if version is None:
         return None
-    files, where = _file_system(spark, f"{path}/{_VERSION}{version:012d}")
+    files, where = file_system(spark, f"{path}/{_VERSION}{version:012d}")
     stream = files.open(where)
     try:
         listed = json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
@@ -67,17 +68,17 @@ def append_path(spark: SparkSession, path: str) -> str:
 def _switch(spark: SparkSession, path: str, parts: dict[str, str]) -> None:
     """Make ``parts`` the current version."""
     version = (_newest(spark, path) or 0) + 1
-    files, draft = _file_system(spark, f"{path}/_draft-{uuid.uuid4().hex}")
+    files, draft = file_system(spark, f"{path}/_draft-{uuid.uuid4().hex}")
     stream = files.create(draft)
     stream.write(bytearray(json.dumps({p: f.removeprefix(f"{path}/") for p, f in parts.items()}).encode()))
     stream.close()
-    if not files.rename(draft, _file_system(spark, f"{path}/{_VERSION}{version:012d}")[1]):
+    if not files.rename(draft, file_system(spark, f"{path}/{_VERSION}{version:012d}")[1]):
         raise RuntimeError(f"another writer replaced {path} at the same time")
     for folder in [f for f in _made if f.startswith(f"{path}/")]:
         if folder in parts.values():
             _made[folder] = version
         elif _made[folder] < version - 1:
-            files.delete(_file_system(spark, folder)[1], True)
+            files.delete(file_system(spark, folder)[1], True)
             del _made[folder]
 
 
@@ -114,7 +115,7 @@ def replace_parts(df: DataFrame, path: str, part: Column, replaced: list[str]) -
     """
     spark, folder = df.sparkSession, f"{path}/_data-{uuid.uuid4().hex}"
     df.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
-    files, where = _file_system(spark, folder)
+    files, where = file_system(spark, folder)
     written = {n.removeprefix("part="): f"{folder}/{n}" for s in files.listStatus(where) if (n := s.getPath().getName()).startswith("part=")}
     _made.update(dict.fromkeys(written.values(), 0))
     kept = {p: f for p, f in (current_parts(spark, path) or {}).items() if p not in replaced}

@@ -1,16 +1,14 @@
-"""Generic checks, bar ranking, endpoints, batch concatenation and the approximate landing report."""
+"""Generic checks, bar ranking, endpoints and the approximate landing report."""
 
 import datetime as dt
 from collections import Counter
 
 import duckdb
 
-from riskbars import schemas
 from riskbars.operators import quality
 from riskbars.operators.cleaning import deduplicated_prices
 from riskbars.operators.summary import price_endpoints, rank_bars
 from riskbars.plans import jobs
-from riskbars.sources import combine_batches
 from tests.conftest import stock_rows, weekdays
 
 D = dt.date
@@ -34,12 +32,6 @@ def test_rank_bars_and_endpoints(spark):
         days[0], days[-1], 10.0, 14.0, (days[-1] - days[0]).days)
 
 
-def test_combine_batches(spark):
-    a = stock_rows(spark, [(D(2024, 1, 2), "A", 1.0)])
-    assert combine_batches([a, a], schemas.RAW_DAILY_PRICES).count() == 2
-    assert combine_batches([], schemas.RAW_DAILY_PRICES).count() == 0
-
-
 def test_approx_load_report_within_tolerance(spark, data_dir):
     for folder in ("sf0.01", "sf0.1", "odd"):
         got = {r.landing_date: (r.row_count, r.approx_tickers)
