@@ -155,7 +155,7 @@ def draw_slices(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     drawn_slots = spark.range(0, shards, SHARDS_TOGETHER).mapInPandas(dealt, "shard int, source_no int, first bigint, n bigint")
     size = F.lit(block_words)
     slots = (drawn_slots.select("shard", "source_no", F.explode(F.expr("sequence(first, first + n - 1)")).alias("turn"))
-             .join(sources, "source_no")
+             .join(F.broadcast(sources), "source_no")
              .select("source_no", "shard", F.col("turn").alias("slot"),
                      F.expr("(steps[cast(turn div blocks as int)] * (turn % blocks)"
                             " + shifts[cast(turn div blocks as int)]) % blocks").alias("block"),
@@ -166,7 +166,8 @@ def draw_slices(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
               .select("doc_id", "source_no", "start", "block", (low - F.col("start")).alias("first"),
                       (low - F.col("block") * size).alias("at"), (high - low).alias("length")))
     taken = F.least("length", F.col("room") - F.col("at"))
-    slices = (pieces.join(slots, ["source_no", "block"]).withColumn("words", taken).filter("words > 0")
+    # There are as many slots as blocks, so neither side is small, whatever Spark expects of rows made in Python.
+    slices = (pieces.join(slots.hint("merge"), ["source_no", "block"]).withColumn("words", taken).filter("words > 0")
               .select("source_no", "start", "doc_id", "shard", "slot", "first", "words"))
     return placed, slices
 
@@ -197,9 +198,11 @@ def mix(docs: DataFrame, **options) -> DataFrame:
             while some := [_cut(*row) for row in islice(rows, 200)]:
                 yield pd.Series(some, dtype=object)
 
-    parts = F.explode(cut("text", F.col("parts.first"), F.col("parts.words")))
-    rows = docs.filter("text IS NOT NULL").join(per_document, F.col("doc_id") == F.col("id"))
-    mixed = rows.select(*[docs[c] for c in docs.columns if c != "text"], parts.alias("text"))
+    # The documents' own columns stay inside ``row``, so that any names may occur among them.
+    rows = (docs.filter("text IS NOT NULL").select(F.struct(*docs.columns).alias("row"))
+            .join(per_document, F.col("row.doc_id") == F.col("id")))
+    mixed = rows.select("row", F.explode(cut("row.text", F.col("parts.first"), F.col("parts.words"))).alias("part"))
+    changed = {"text": F.col("part")}
     if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(*docs.columns)
+        changed["n_chars"] = F.length("part").cast(docs.schema["n_chars"].dataType)
+    return mixed.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])

@@ -2,9 +2,9 @@
 
 Three patterns find plain secrets anywhere: values behind a telling name, cloud access keys
 and long hexadecimal strings.  On top, lines that look like source code or configuration are
-lexed into name and value pairs.  A value is a string literal, a bare configuration value or
-another name; names that stand for a literal are followed back to it, through several
-assignments if need be.  A bare value that could be a name, but is assigned nowhere in the text
+lexed into name and value pairs, of any length, with type annotations and subscripts.  A value is
+a string literal, a bare configuration value or another name; names that stand for a literal are
+followed to it, through several assignments if need be, wherever in the text they are assigned.  A bare value that could be a name, but is assigned nowhere in the text
 and ends its line, is a configuration value.  A literal is scored by how sensitive the names it reaches are and by
 how random it looks, and reported as ``literal`` when the score is high enough and no plain
 pattern covers it already.
@@ -31,17 +31,22 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-#: A name, an assignment sign and a quoted literal, a name or a bare value.  Values are of any length; as they
-#: are never given back once read, long lines take linear time.
-PAIR = re.compile(r"""(?<![\w.$-])["']?([A-Za-z_$][\w.$-]{0,80})["']?[ \t]{0,20}(?::=|=>|=(?!=)|:(?!:))[ \t]{0,20}"""
-                  r"""(?:"([^"\n]++)"|'([^'\n]++)'|([^\s"',;(){}\[\]]++))""")
+#: A name, which may be a subscript and have a type, an assignment sign and a quoted literal, a name or a bare value.
+#: What is read once is never given back, so long lines take linear time.
+PAIR = re.compile(r"""(?<![\w.$-])["']?([A-Za-z_$][\w.$-]*+)(?:["']?[ \t]*+\])?["']?[ \t]*+"""
+                  r"""(?::[ \t]*+[A-Za-z_][\w.]*+(?:\[[\w., \t|\[]*+\]++)?[ \t]*+(?==[^=]))?"""
+                  r"""(?::=|=>|=(?!=)|:(?!:))[ \t]*+"""
+                  r"""(?:"((?:[^"\\\n]|\\.)++)"|'((?:[^'\\\n]|\\.)++)'|([^\s"',;(){}\[\]]++))""")
 NAME = re.compile(r"[A-Za-z_$][\w.$]*\Z")
 #: What follows the last value of a line: nothing, or a comment.
 LINE_END = re.compile(r"[ \t]*+(?:[\r\n]|\Z|(?<=[ \t])#)")
 PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 #: How strongly a part of a name says that its value is secret.
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "token": 0.8, "apikey": 1.0,
-             "credential": 0.9, "credentials": 0.9, "auth": 0.6, "private": 0.6, "key": 0.5, "signature": 0.5, "salt": 0.5}
+             "credential": 0.9, "credentials": 0.9, "auth": 0.6, "private": 0.6, "key": 0.5, "signature": 0.5, "salt": 0.5,
+             "mnemonic": 0.8}
+#: Parts of names whose values may be several words.
+PHRASES = {"passphrase", "mnemonic"}
 
 
 def sensitivity(name: str) -> float:
@@ -61,7 +66,8 @@ def randomness(value: str) -> float:
 def assigned_literals(text: str, threshold: float = 0.6) -> list[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, through constants too."""
     literals: dict[str, tuple[int, int]] = {}
-    best: dict[tuple[int, int], float] = {}
+    onward: dict[str, str] = {}
+    named: list[tuple[str, tuple[int, int] | str]] = []
     pairs = list(PAIR.finditer(text))
     names = {pair[1] for pair in pairs}
     for pair in pairs:
@@ -70,12 +76,38 @@ def assigned_literals(text: str, threshold: float = 0.6) -> list[tuple[int, int]
         if group == 4 and NAME.match(value) and not (value := value.rstrip(".")).isdigit():
             if value in literals:
                 span = literals[value]
-            elif value in names or not LINE_END.match(text, span[1]):
+            elif value in names:
+                # Its own assignment follows.
+                onward.setdefault(name, value)
+                named.append((name, value))
+                continue
+            elif not LINE_END.match(text, span[1]):
                 continue
         literals[name] = span
-        best[span] = max(best.get(span, 0.0), sensitivity(name))
+        named.append((name, span))
+
+    best: dict[tuple[int, int], float] = {}
+    for name, target in named:
+        if isinstance(target, str):
+            trail = {}
+            while target not in literals and target in onward and target not in trail:
+                trail[target] = None
+                target = onward[target]
+            span = literals.get(target)
+            for passed in trail:
+                del onward[passed]
+                if span:
+                    literals[passed] = span
+            if not span:
+                continue
+        else:
+            span = target
+        score = sensitivity(name)
+        if " " in text[span[0]:span[1]] and not PHRASES & {p.lower() for p in PARTS.findall(name)}:
+            score = 0.0
+        best[span] = max(best.get(span, 0.0), score)
     return [(a, b) for (a, b), score in best.items()
-            if score > 0 and b - a >= 6 and " " not in text[a:b] and math.sqrt(score * randomness(text[a:b])) >= threshold]
+            if score > 0 and b - a >= 6 and math.sqrt(score * randomness(text[a:b])) >= threshold]
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:

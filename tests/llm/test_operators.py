@@ -186,3 +186,12 @@ def test_pipeline(spark, docs, empty, scratch):
         table.write.parquet(f"{scratch}/{name}/documents.parquet")
         rows = corpus_pipeline.run(spark, f"{scratch}/{name}")
         assert (rows.filter("size(ids) > 0").count() > 0) == (name == "full")
+
+
+def test_mix_keeps_columns_of_any_name_and_broadcasts_no_slots(spark):
+    rows = spark.range(500).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 90).alias("text"), F.lit("a").alias("source"),
+                                   F.lit(1).alias("id"), F.lit("x").alias("parts"), F.lit("y").alias("row"), F.lit("z").alias("part"))
+    mixed = mixing.mix(rows, block_words=16)
+    assert mixed.columns == rows.columns and {tuple(r)[2:] for r in mixed.collect()} == {("a", 1, "x", "y", "z")}
+    plan = mixing.draw_slices(rows, block_words=16)[1]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastExchange") == 1 and "SortMergeJoin" in plan

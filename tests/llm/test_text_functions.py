@@ -157,3 +157,31 @@ def test_cut_parts_join_to_the_text():
     parts = mixing._cut(text, [0, 1, 3], [1, 2, 1])
     assert "".join(parts) == text
     assert [len(re.findall(r"\S+", p)) for p in parts] == [1, 2, 1]
+
+
+def test_secrets_in_all_forms_of_assignment():
+    # Made-up credentials.
+    secret = "Xk29fjQ8sLm2"
+    forms = [f'db_pwd: str = "{secret}"', f'db_pwd: Optional[str] = "{secret}"', f'conf["a"]["db_pwd"] = "{secret}"',
+             f"{'long_' * 40}pwd = '{secret}'", f'db_pwd{" " * 50}={" " * 50}"{secret}"',
+             f'connect(FIRST)\ndb_pwd = FIRST\nFIRST = SECOND\nSECOND = "{secret}"']
+    for text in forms:
+        assert [(k, text[a:b]) for k, a, b in secret_scan.find_secrets(text)] == [("literal", secret)], text
+    quoted, phrase = r'db_pwd = "Xk29\"fjQ8sLm2"', 'passphrase = "correct horse battery staple"'
+    assert [quoted[a:b] for _, a, b in secret_scan.find_secrets(quoted)] == [r'Xk29\"fjQ8sLm2']
+    assert [phrase[a:b] for _, a, b in secret_scan.find_secrets(phrase)] == ["correct horse battery staple"]
+    assert secret_scan.find_secrets('db_pwd = "some plain words here"\nauth = x\nx = y\ny = x') == []
+
+
+def test_plain_spans_are_those_of_the_patterns():
+    """Whatever else is found, on random texts of made-up assignments."""
+    rng = random.Random(8)
+    parts = ["password", "Token", "api_key", "secret", " ", "=", ":", '"', "'", "AKIA", "ABCDEFGH12345678", "0123456789abcdef", "xYz9", "\n", "é", "."]
+    patterns = {"assign": r"""(?i:(?:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+                "access": r"AKIA[A-Z0-9]+", "hex": r"[0-9a-f]+"}
+    least = {"assign": 6, "access": 20, "hex": 24}
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randrange(1, 25)))
+        expected = [(kind, *m.span()) for kind, p in patterns.items() for m in re.finditer(p, text) if len(m[m.re.groups]) >= least[kind]]
+        found = [s for s in secret_scan.find_secrets(text) if s[0] != "literal"]
+        assert found == sorted(expected, key=lambda s: (s[1], list(patterns).index(s[0])))
