@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -34,37 +35,71 @@ FIRST_BLOCKS = 4
 COMMON_TERMS = 1_500
 #: Texts that are searched together.
 TOGETHER = 128
+REMEMBERED = 200_000
 
 
-def terms(text: str | None) -> dict[str, int]:
-    """Counts of the words of a text in lower case and of the beginnings of longer ones, marked ``-``."""
-    words = Counter(TERM.findall((text or "").lower()))
-    counts = dict(words)
-    for k in BEGINNINGS:
-        for word, n in words.items():
-            if len(word) > k:
-                start = word[:k] + "-"
-                counts[start] = counts.get(start, 0) + n
-    return counts
+def word_terms(word: str) -> list[str]:
+    """A word and its beginnings, marked ``-``."""
+    return [word, *(word[:k] + "-" for k in BEGINNINGS if len(word) > k)]
 
 
-def _weights(text: str | None, number: dict[str, int], value: np.ndarray, unseen: float) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of the known terms of a text and their weights.
+def terms(text: str | None) -> set[str]:
+    """The words of a text in lower case and the beginnings of longer ones."""
+    return {term for word in set(TERM.findall((text or "").lower())) for term in word_terms(word)}
 
-    The vector of all terms has length one; terms that no example has count ``unseen`` each.
-    """
-    own = terms(text)
-    at = np.fromiter((number.get(term, -1) for term in own), np.int64, len(own))
-    weights = 1 + np.log(np.fromiter(own.values(), float, len(own)))
-    weights *= np.where(at >= 0, value[at], unseen) if len(value) else unseen
-    weights /= max(np.sqrt((weights ** 2).sum()), 1e-12)
-    order = np.argsort(at)[np.count_nonzero(at < 0):]
-    return at[order], weights[order]
 
+class TermWeights:
+    """Weighs the terms of texts.
+
+    The numbers of the terms of each word met are kept, for at most ``REMEMBERED`` words at a time.
+    """
 
-def _joined(parts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The slices of an array, one after the other."""
-    return np.concatenate([parts[a:b] for a, b in zip(starts.tolist(), ends.tolist())] or [parts[:0]])
+    def __init__(self, number: dict[str, int], value: np.ndarray, unseen: float) -> None:
+        self.number, self.value, self.unseen = number, value, unseen
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words: dict[str, list[int]] = {}
+        #: Numbers from len(value) on, given to terms that no example has.
+        self.others: dict[str, int] = {}
+
+    def __getstate__(self) -> tuple:
+        return self.number, self.value, self.unseen
+
+    def __setstate__(self, state: tuple) -> None:
+        self.__init__(*state)
+
+    def _numbers(self, word: str) -> list[int]:
+        own = [self.number[t] if t in self.number else len(self.value) + self.others.setdefault(t, len(self.others))
+               for t in word_terms(word)]
+        self.words[word] = own
+        return own
+
+    def __call__(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the known terms of a text, ascending, and their weights.
+
+        The vector of all terms has length one; terms that no example has count ``unseen`` each.
+        """
+        if len(self.words) > REMEMBERED:
+            self._forget()
+        counts, known = Counter(TERM.findall((text or "").lower())), self.words
+        numbers = [known[word] if word in known else self._numbers(word) for word in counts]
+        at = np.fromiter(chain.from_iterable(numbers), np.int64)
+        times = np.repeat(np.fromiter(counts.values(), np.int64, len(counts)), np.fromiter(map(len, numbers), np.int64, len(counts)))
+        order = np.argsort(at)
+        at, times = at[order], times[order]
+        first = np.flatnonzero(np.diff(at, prepend=-1))
+        at, weights = at[first], 1 + np.log(np.add.reduceat(times, first) if len(at) else np.zeros(0))
+        seen = int(np.searchsorted(at, len(self.value)))
+        weights[:seen] *= self.value[at[:seen]]
+        weights[seen:] *= self.unseen
+        return at[:seen], weights[:seen] / max(np.sqrt(weights @ weights), 1e-12)
+
+
+def _places(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All positions of the given slices, one slice after the other."""
+    sizes = ends - starts
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))
 
 
 class BlockMaxIndex:
@@ -120,8 +155,8 @@ class BlockMaxIndex:
             own[i, place[place >= 0]] = weights[place >= 0]
             at, weights = at[place < 0], weights[place < 0]
             starts, ends = self.bounds[at], self.bounds[at + 1]
-            products = _joined(self.weights, starts, ends) * np.repeat(weights, ends - starts)
-            flat[i] = np.bincount(_joined(self.rows, starts, ends), products, flat.shape[1])
+            places = _places(starts, ends)
+            flat[i] = np.bincount(self.rows[places], self.weights[places] * np.repeat(weights, ends - starts), flat.shape[1])
             if but and but[i] >= 0:
                 flat[i, but[i]] = -np.inf
         bound = own @ self.best + scores.max(2)
@@ -134,10 +169,12 @@ class BlockMaxIndex:
         self._open(own, scores, rest)
         scores[~(opened | rest)] = 0
         found = []
-        for row in flat.round(6):
-            rows = np.flatnonzero(row >= max(np.partition(row, -k)[-k], 1e-6)) if len(row) >= k else np.flatnonzero(row > 0)
-            rows = rows[np.lexsort((rows, -row[rows]))[:k]]
-            found.append((rows, row[rows].astype(float)))
+        for row, enough in zip(flat, least):
+            # At least k examples reach ``enough``, so the nearest are among those that do.
+            rows = np.flatnonzero(row >= max(enough - 1e-5, 5e-7))
+            near = row[rows].round(6)
+            order = np.lexsort((rows, -near))[:k]
+            found.append((rows[order], near[order].astype(float)))
         return found
 
     def _open(self, own: np.ndarray, scores: np.ndarray, wanted: np.ndarray) -> None:
@@ -150,15 +187,14 @@ class BlockMaxIndex:
 class NearestExamples:
     """Labelled examples with their index and the calibration of their votes."""
 
-    def __init__(self, ids: list[int], labels: list[int], vectors: list, number: dict[str, int], value: np.ndarray,
-                 unseen: float, neighbours: int) -> None:
+    def __init__(self, ids: list[int], labels: list[int], vectors: list, weigh: TermWeights, neighbours: int) -> None:
         # Examples with the same leading term side by side give blocks with few, high maxima.
-        lead = [int(at[w.argmax()]) if len(at) else len(value) for at, w in vectors]
+        lead = [int(at[w.argmax()]) if len(at) else len(weigh.value) for at, w in vectors]
         order = sorted(range(len(ids)), key=lambda i: (lead[i], ids[i]))
         self.ids, self.labels = np.array(ids, np.int64)[order], np.array(labels, float)[order]
         vectors = [vectors[i] for i in order]
-        self.number, self.value, self.unseen, self.k = number, value, unseen, neighbours
-        self.index = BlockMaxIndex(vectors, len(value)) if vectors else None
+        self.weigh, self.k = weigh, neighbours
+        self.index = BlockMaxIndex(vectors, len(weigh.value)) if vectors else None
         bare = np.array([not len(at) for at, _ in vectors], bool)
         rate = (self.labels.sum() + 1) / (len(ids) + 2)
         self.bare = float((self.labels[bare].sum() + 2 * rate) / (bare.sum() + 2))
@@ -176,7 +212,7 @@ class NearestExamples:
 
     def score(self, texts: list[str | None]) -> list[tuple[float, list[dict]]]:
         """Probability that each text is toxic, and its nearest examples."""
-        vectors = [_weights(text, self.number, self.value, self.unseen) for text in texts]
+        vectors = [self.weigh(text) for text in texts]
         known = [i for i, (at, _) in enumerate(vectors) if len(at)]
         scored: list[tuple[float, list[dict]]] = [(self.bare, [])] * len(texts)
         slope, shift = self.curve
@@ -227,16 +263,16 @@ def fit(examples: DataFrame, neighbours: int = 15) -> NearestExamples:
              .agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).toArrow().sort_by("term"))
     number = {term: i for i, term in enumerate(found["term"].to_pylist())}
     value = term_values(found["n"].to_numpy().astype(float), found["toxic"].to_numpy().astype(float), n, toxic)
-    unseen = float(np.log(n + 1))
+    weigh = TermWeights(number, value, float(np.log(n + 1)))
 
     @F.pandas_udf("at array<int>, weights array<double>")
     def vector(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_weights(t, number, value, unseen) for t in texts], columns=["at", "weights"])
+        return pd.DataFrame([weigh(t) for t in texts], columns=["at", "weights"])
 
     rows = drawn.select("doc_id", "toxic", vector("text").alias("v")).select("doc_id", "toxic", "v.*").toArrow()
     vectors = [(at.values.to_numpy().astype(np.int64), weights.values.to_numpy())
                for at, weights in zip(rows["at"], rows["weights"])]
-    return NearestExamples(rows["doc_id"].to_pylist(), rows["toxic"].to_pylist(), vectors, number, value, unseen, neighbours)
+    return NearestExamples(rows["doc_id"].to_pylist(), rows["toxic"].to_pylist(), vectors, weigh, neighbours)
 
 
 def score(text: Column | str, examples: NearestExamples) -> Column:

@@ -185,3 +185,27 @@ def test_plain_spans_are_those_of_the_patterns():
         expected = [(kind, *m.span()) for kind, p in patterns.items() for m in re.finditer(p, text) if len(m[m.re.groups]) >= least[kind]]
         found = [s for s in secret_scan.find_secrets(text) if s[0] != "literal"]
         assert found == sorted(expected, key=lambda s: (s[1], list(patterns).index(s[0])))
+
+
+def test_nearest_examples_equal_brute_force_over_rare_terms():
+    """Terms in few examples are found through their postings, and remembered words weigh as new ones do."""
+    rng = random.Random(9)
+    words = [f"{a}{b}{c}word" for a in "bcdfg" for b in "aeiou" for c in "klmnprst"]
+    texts = [" ".join(rng.choices(words, k=rng.randrange(1, 9)) + ["common"] * (i % 3)) for i in range(400)]
+    number = {t: i for i, t in enumerate(sorted({t for text in texts for t in toxicity.terms(text)}))}
+    weigh = toxicity.TermWeights(number, np.ones(len(number)), 2.0)
+    vectors = [weigh(text) for text in texts]
+    dense = np.zeros((400, len(number)))
+    for row, (at, weights) in zip(dense, vectors):
+        row[at] = weights
+    assert np.allclose(np.linalg.norm(dense, axis=1), 1)
+    for text, (at, weights) in zip(texts, vectors):
+        again = toxicity.TermWeights(number, np.ones(len(number)), 2.0)(text)
+        assert (again[0] == at).all() and np.allclose(again[1], weights)
+    index = toxicity.BlockMaxIndex(vectors, len(number))
+    assert len(index.rows) > 1000
+    for q, (rows, scores) in enumerate(index.nearest_to_all(vectors[:90], 10, list(range(90)))):
+        exact = (dense @ dense[q]).round(6)
+        exact[q] = 0
+        best = np.sort(exact)[::-1][:10]
+        assert np.allclose(scores, best[best > 0], atol=2e-6) and np.allclose(exact[rows], scores, atol=2e-6)
