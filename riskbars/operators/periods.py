@@ -66,3 +66,29 @@ def unusual_activity(bars: DataFrame, window: int = 30, multiple: float = 2) ->
     return (df.where((F.col("_rows") > window) & exceeds("volume") & exceeds("range_pct"))
             .select("ticker", "date", "volume", mean("volume").alias("usual_volume"),
                     "range_pct", mean("range_pct").alias("usual_range_pct")))
+
+
+def activity_changes(bars: DataFrame, window: int = 90, slack: float = 0.5, limit: float = 5) -> DataFrame:
+    """Stretches in which a stock's trading volume stayed above or below its usual level.
+
+    A bar's departure is its log volume against the mean and deviation of the ``window`` bars before it.  A score
+    adds up departures beyond ``slack`` and never falls below zero; that is the running sum less its running
+    minimum.  A change is a run of bars with a positive score that exceeds ``limit`` at least once.
+    """
+    series = Window.partitionBy("ticker").orderBy("date")
+    before = series.rowsBetween(-window, -1)
+    level = F.log(F.col("volume").cast("double"))
+    traded = bars.filter("volume > 0").select("ticker", "date", "volume", level.alias("_level"))
+    usual = traded.withColumns({
+        "_mean": F.avg("_level").over(before), "_deviation": F.stddev_samp("_level").over(before),
+        "_varies": F.min("volume").over(before) < F.max("volume").over(before), "_earlier": F.count("*").over(before)})
+    departure = F.when(F.col("_varies"), (F.col("_level") - F.col("_mean")) / F.col("_deviation")).otherwise(0.0)
+    signs = F.array(F.struct(F.lit("rise").alias("direction"), departure.alias("_z")), F.struct(F.lit("fall").alias("direction"), (-departure).alias("_z")))
+    both = usual.filter(F.col("_earlier") == window).select("ticker", "date", F.inline(signs))
+    so_far = Window.partitionBy("ticker", "direction").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    summed = both.withColumn("_sum", F.sum(F.col("_z") - slack).over(so_far))
+    scored = summed.withColumn("score", F.col("_sum") - F.least(F.min("_sum").over(so_far), F.lit(0.0)))
+    runs = scored.withColumn("_run", F.count_if(F.col("score") <= 0).over(so_far)).filter("score > 0")
+    return runs.groupBy("ticker", "direction", "_run").agg(
+        F.min("date").alias("start_date"), F.min(F.when(F.col("score") > limit, F.col("date"))).alias("detected_date"),
+        F.max("date").alias("end_date"), F.max("score").alias("peak_score")).filter("detected_date IS NOT NULL").drop("_run")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from riskbars import schemas
 from riskbars.operators import (
-    audit, cleaning, feed as feeds, history, ingest, names, periods, quality, reports, risk, signals,
+    audit, cleaning, feed as feeds, history, ingest, names, outlook, periods, quality, reports, risk, signals,
 )
 from riskbars.operators.adjustment import readjust_history
 from riskbars.operators.benchmarks import DEFAULT_ALIASES, benchmark_base as base_rows, closes_by_date
@@ -579,3 +579,30 @@ def sector_correlations(spark: SparkSession, root: str) -> DataFrame:
 def backtest_crossovers(spark: SparkSession, root: str) -> DataFrame:
     """What following the golden and death crosses would have earned on each stock."""
     return signals.backtest_crossovers(with_rolling(with_returns(stock_bars(spark, root))))
+
+
+def activity_changes(spark: SparkSession, root: str, window: int = 90, slack: float = 0.5, limit: float = 5) -> DataFrame:
+    """When trading in a stock rose or fell for a while, even if no single day stood out."""
+    return periods.activity_changes(stock_bars(spark, root), window, slack, limit)
+
+
+def weighted_volatility(spark: SparkSession, root: str, decay: float = 0.94) -> DataFrame:
+    """Volatility per stock and day that weighs recent days most."""
+    return outlook.weighted_volatility(daily_returns(spark, root), decay)
+
+
+def holding_period_returns(spark: SparkSession, root: str, horizons: Mapping[str, int] = outlook.HORIZONS) -> DataFrame:
+    """What buying a stock on any day and holding it for a while would have returned."""
+    return outlook.holding_period_returns(stock_bars(spark, root), horizons)
+
+
+def stored_return_quantiles(spark: SparkSession, root: str, from_month: str = "2024-01", to_month: str = "2026-12",
+                            out: str | None = None) -> DataFrame:
+    """Usual, good and bad daily returns per stock over a range of months, from stored monthly summaries."""
+    stored = _publish(outlook.monthly_return_sketches(daily_returns(spark, root)), out, "monthly_return_sketches")
+    return outlook.return_quantiles(stored, from_month, to_month)
+
+
+def efficient_stocks(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The stocks that no other stock beats in growth, volatility and drawdown at once."""
+    return outlook.efficient_stocks(risk_return_summary(spark, root, as_of))
