@@ -4,7 +4,8 @@ Two similar sets have similar sizes, so they differ in few elements.  For each b
 domain of shingles is cut into so many parts that two similar sets differ in at most one element
 within some part.  Each part is cut into three cells, and the subsets of two cells are enumerated:
 the one without that element is the same in both sets.  A hash of it is a signature that both share.
-Sets that share a signature are compared in full.
+Sets that share a signature are compared by sketches, which give a lower bound on how many elements
+differ, and then in full.
 
 Documents with equal sets count as one in the search.  Among the sets that share a signature, a few are
 compared with all others, then a few more; sets that are known to be connected are never compared, so a large
@@ -35,6 +36,10 @@ LEADERS, MORE = 4, 8
 CHUNK = 16_384
 #: A table of ids with at most this many rows is broadcast; a larger one is joined by shuffling.
 FEW = 1_000_000
+#: Sketches of at most this many bytes together are broadcast; more are joined by shuffling.
+SMALL = 32_000_000
+#: Most cells of a sketch; fewer make it less telling, never wrong.
+CELLS = 2048
 
 
 def _if_few(ids: DataFrame) -> DataFrame:
@@ -82,14 +87,31 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def sketch(elements: np.ndarray, percent: int) -> np.ndarray:
+    """A byte for each cell of the domain of shingles, which depends on the elements in it."""
+    differing = 2 * len(elements) * (100 - percent) // (100 + percent)
+    bits = min(max(4 * differing, 8), CELLS).bit_length() - 1
+    cells = (elements >> np.uint64(64 - bits)).astype(np.int64)
+    return np.bincount(cells, (elements & np.uint64(255)) | np.uint64(1), 1 << bits).astype(np.int64).astype(np.uint8)
+
+
+def least_difference(one: np.ndarray, other: np.ndarray) -> int:
+    """How many elements differ at least between two sets, by their sketches."""
+    one, other = sorted((one, other), key=len)
+    while len(other) > len(one):
+        other = other.reshape(-1, 2).sum(1, dtype=np.uint8)
+    return int(np.count_nonzero(one != other))
+
+
 def _described(text: Column | str, shingle_words: int, percent: int) -> Column:
-    """Size, digest and signatures of a text's shingle set."""
-    @F.pandas_udf("n_shingles bigint, digest binary, signatures array<bigint>")
+    """Size, digest, signatures and sketch of a text's shingle set."""
+    @F.pandas_udf("n_shingles bigint, digest binary, signatures array<bigint>, sketch binary")
     def described(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             sets = [shingle_set(t, shingle_words) for t in texts]
             yield pd.DataFrame({"n_shingles": [len(s) for s in sets], "digest": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
-                                "signatures": [signatures(s, percent).view(np.int64) for s in sets]})
+                                "signatures": [signatures(s, percent).view(np.int64) for s in sets],
+                                "sketch": [sketch(s, percent).tobytes() for s in sets]})
 
     return described(text)
 
@@ -104,6 +126,21 @@ def _elements(text: Column | str, shingle_words: int) -> Column:
     return elements(text)
 
 
+def _promising(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sketches (``doc_id``, ``size``, ``sketch``) allow the similarity."""
+    @F.pandas_udf("boolean")
+    def allowed(sizes: pd.Series, ones: pd.Series, others: pd.Series) -> pd.Series:
+        return pd.Series([least_difference(np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)) * (100 + percent) <= size * (100 - percent)
+                          for size, a, b in zip(sizes, ones, others)], dtype=bool)
+
+    one, other = (sketches.select(F.col("doc_id").alias(c), F.struct("size", "sketch").alias(f"of_{c}")) for c in ("a", "b"))
+    small = sketches.agg(F.sum(F.length("sketch") + 64)).first()[0] or 0
+    if small <= SMALL:
+        one, other = F.broadcast(one), F.broadcast(other)
+    return (pairs.join(one, "a").join(other, "b")
+            .filter(allowed(F.col("of_a.size") + F.col("of_b.size"), "of_a.sketch", "of_b.sketch")).select("a", "b").distinct())
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of documents whose shingle sets are similar enough."""
     named = _if_few(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
@@ -128,8 +165,13 @@ def _meetings(sets: DataFrame) -> DataFrame:
 
 
 def similar_links(docs: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The smallest document that each linked one can reach over links (node, root)."""
+    """The smallest document that each linked one can reach over links (node, root).
+
+    ``sets`` holds doc_id, n_shingles, signatures and sketch of each distinct set.
+    """
     members = materialize(_meetings(sets).withColumn("turn", F.pmod(F.xxhash64("node", "bucket"), F.lit(1 << 40)) / (1 << 40) * F.col("n")))
+    meeting = _if_few(members.select(F.col("node").alias("doc_id")).distinct())
+    sketches = materialize(sets.join(meeting, "doc_id", "left_semi").select("doc_id", F.col("n_shingles").alias("size"), "sketch"))
     roots = members.select("node", F.col("node").alias("root")).limit(0)
     links, done, upto = None, 0, LEADERS
     while True:
@@ -143,9 +185,9 @@ def similar_links(docs: DataFrame, sets: DataFrame, shingle_words: int, percent:
         leaders = placed.filter(F.col("turn") < upto).select(
             "bucket", F.col("node").alias("leader"), F.col("root").alias("leader_root"), F.explode(F.sequence(F.lit(1), portions)).alias("portion"))
         others = placed.withColumn("portion", F.pmod(F.xxhash64("node"), portions).cast("int") + 1)
-        pairs = materialize(others.join(leaders, ["bucket", "portion"]).filter("root != leader_root").select(
+        pairs = (others.join(leaders, ["bucket", "portion"]).filter("root != leader_root").select(
             F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
-        found = _verified(pairs, docs, shingle_words, percent)
+        found = _verified(materialize(_promising(pairs, sketches, percent)), docs, shingle_words, percent)
         links = materialize(found if links is None else links.union(found))
         roots = materialize(connected(links))
         done, upto = upto, upto * MORE
@@ -160,7 +202,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     described = materialize(docs.select("doc_id", _described("text", shingle_words, percent).alias("set")).select("doc_id", "set.*"))
     firsts = materialize(described.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node")))
     sets = described.join(_if_few(firsts.select(F.col("node").alias("doc_id"))), "doc_id", "left_semi")
-    roots = similar_links(docs, sets.select("doc_id", "signatures"), shingle_words, percent)
+    roots = similar_links(docs, sets, shingle_words, percent)
     # Written out, so that both sides of the last join are shuffled and a set with very many copies can be split.
     groups = materialize(firsts.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("component_id")))
     return described.select("doc_id", "n_shingles", "digest").join(groups, "digest", "left").select(

@@ -70,3 +70,13 @@ def test_components_of_stars_and_chains(spark):
     found = connected(spark.createDataFrame(links, "a long, b long").repartition(5)).collect()
     assert {(r.node, r.root) for r in found} == (
         {(i, 0) for i in range(2000)} | {(i, 3000) for i in range(3000, 3051)} | {(4000, 4000), (5000, 4000)})
+
+
+def test_sketches_never_exceed_the_difference():
+    rng = np.random.default_rng(7)
+    for size in (1, 9, 60, 500, 9000):
+        one = np.unique(rng.integers(0, 2 ** 64, size, dtype=np.uint64))
+        for changed in (0, 1, size // 20, size // 3):
+            other = np.union1d(one[changed:], rng.integers(0, 2 ** 64, 2 * changed, dtype=np.uint64))
+            bound = shingle_join.least_difference(shingle_join.sketch(one, 90), shingle_join.sketch(other, 90))
+            assert min(changed, 1) <= bound <= len(np.setxor1d(one, other)) or bound == changed == 0
