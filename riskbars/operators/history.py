@@ -1,4 +1,4 @@
-"""Bars as they were known at past moments.
+"""Bars as they were known at past moments, and what later loads changed in published figures.
 
 Of the rows loaded by some moment, a bar is the one of the latest load.  So each load of a bar is the known
 version from its own load time until the next one that brought the bar again.
@@ -11,6 +11,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskbars.operators.cleaning import dedupe_bars
 
@@ -35,3 +36,26 @@ def known_at(versions: DataFrame, moments: Iterable[dt.datetime]) -> DataFrame:
     held = F.filter(chosen, lambda m: (m >= F.col("known_from")) & (F.col("known_until").isNull() | (m < F.col("known_until"))))
     bars = [c for c in versions.columns if c not in ("known_from", "known_until")]
     return versions.select(F.explode(held).alias("known_at"), *bars)
+
+
+def changed_figures(editions: DataFrame, ignored: Iterable[str] = ("row_type",), tolerance: float = 0.00015) -> DataFrame:
+    """Which columns of a daily table changed from one edition to the next, per ticker.
+
+    ``editions`` holds every edition's rows, unique by ticker and date, with its number (``edition``).  Rows that
+    the edition before didn't have are new, not changed.  Doubles count as changed if more than ``tolerance`` apart.
+    """
+    figures = [f for f in editions.schema if f.name not in ("edition", "ticker", "date", *ignored)]
+    by_edition = Window.partitionBy("ticker", "date").orderBy("edition")
+    before = F.lag(F.struct("edition", *[f.name for f in figures])).over(by_edition)
+
+    def changed(field: T.StructField):
+        now, then = F.col(field.name), F.col(f"before.{field.name}")
+        if field.dataType != T.DoubleType():
+            return ~now.eqNullSafe(then)
+        return (now.isNull() != then.isNull()) | F.coalesce(F.abs(now - then) > tolerance, F.lit(False))
+
+    names = F.array_compact(F.array(*[F.when(changed(f), F.lit(f.name)) for f in figures]))
+    return (editions.withColumn("before", before).where(F.col("before.edition") == F.col("edition") - 1)
+            .select("edition", "ticker", "date", F.explode(names).alias("column_name"))
+            .groupBy("edition", "ticker", "column_name")
+            .agg(F.count("*").alias("changed_rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date")))

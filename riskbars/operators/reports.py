@@ -88,6 +88,18 @@ def sector_summary(summary: DataFrame) -> DataFrame:
     return summary.groupBy("sector").agg(*_headline_aggs())
 
 
+def summary_by_level(summary: DataFrame) -> DataFrame:
+    """Headline figures per industry, per sector and over all stocks, in one pass.
+
+    ``level`` tells what a row sums up, so a NULL label of unknown stocks is never taken for a total.
+    """
+    level = F.element_at(F.array(*map(F.lit, ("industry", "sector", "total"))), F.grouping("industry") + F.grouping("sector") + 1)
+    sector, industry = F.col("sector"), F.col("industry")
+    return (summary.groupingSets([(sector, industry), (sector,), ()], sector, industry)
+            .agg(level.alias("level"), *_headline_aggs())
+            .select("level", "sector", "industry", "stock_count", "mean_cagr_pct", "mean_volatility_30d", "worst_drawdown_pct"))
+
+
 def volatility_heatmap(metrics: DataFrame) -> DataFrame:
     """Exact mean 30-row volatility (4 places) and row count per stock and calendar month."""
     return (metrics.groupBy("ticker", F.trunc("date", "month").alias("month"))

@@ -1,4 +1,4 @@
-"""Losses on bad days, standing against an index, and how sectors move together."""
+"""Losses on bad days and in falling markets, standing against an index, and how sectors move together."""
 
 from __future__ import annotations
 
@@ -79,3 +79,40 @@ def sector_correlations(daily: DataFrame) -> DataFrame:
             .groupBy("sector_a", "sector_b")
             .agg(F.count(F.lit(1)).alias("common_days"),
                  F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio))).alias("correlation")))
+
+
+def index_falls(index_bars: DataFrame, index_ticker: str = "^ALPX", min_fall_pct: float = 10) -> DataFrame:
+    """Falls of an index from a peak, each until its close is back at the peak's, by at least ``min_fall_pct``.
+
+    Returns peak_date, trough_date (the earliest lowest close) and index_change_pct.
+    """
+    close, series = F.col("close_price"), series_window()
+    # A bar as high as all before it ends a fall; the bars below it until the next such bar are its own fall.
+    highs = index_bars.where(F.col("ticker") == index_ticker).withColumn(
+        "_high", (close == F.max(close).over(series)).cast("int")).withColumn("_fall", F.sum("_high").over(series))
+    falls = highs.groupBy("_fall").agg(F.min_by(F.struct("date", "close_price"), "date").alias("peak"),
+                                       F.min(F.when(F.col("_high") == 0, F.struct("close_price", "date"))).alias("trough"))
+    change = pct(F.col("trough.close_price") - F.col("peak.close_price"), F.col("peak.close_price"), 4)
+    return (falls.where("trough IS NOT NULL")
+            .select(F.col("peak.date").alias("peak_date"), F.col("trough.date").alias("trough_date"), change.alias("index_change_pct"))
+            .where(F.col("index_change_pct") <= -min_fall_pct))
+
+
+def market_falls(bars: DataFrame, falls: DataFrame) -> DataFrame:
+    """How each stock changed from the peak to the trough of each of an index's ``falls``.
+
+    A stock's close on a day without a bar is its last one before.  Stocks without a bar by the peak, or
+    without a new one by the trough, are left out.
+    """
+    last_day = falls.select(F.max("trough_date")).scalar()
+    held = F.sequence("bar_date", F.coalesce(F.date_sub("following", 1), last_day))
+    closes = (bars.where(F.col("date") <= last_day)
+              .select("ticker", F.col("date").alias("bar_date"), "close_price", F.lead("date").over(series_window()).alias("following"))
+              .select("ticker", "bar_date", "close_price", F.explode(held).alias("date")))
+    # Two days for each fall of the index: fewer than the calendar has.
+    days = F.broadcast(falls.select("*", F.explode(F.array("peak_date", "trough_date")).alias("date")))
+    at = [F.max(F.when(F.col("date") == F.col(f"{end}_date"), F.struct("bar_date", "close_price"))).alias(end) for end in ("peak", "trough")]
+    both = closes.join(days, "date").groupBy("ticker", "peak_date", "trough_date", "index_change_pct").agg(*at)
+    start, end = F.col("peak.close_price"), F.col("trough.close_price")
+    return both.where("trough.bar_date > peak.bar_date").select(
+        "peak_date", "trough_date", "index_change_pct", "ticker", pct(end - start, start, 4).alias("stock_change_pct"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from riskbars import schemas
 from riskbars.operators import (
-    audit, cleaning, feed as feeds, history, ingest, names, outlook, periods, quality, reports, risk, signals,
+    audit, cleaning, feed as feeds, groups, history, ingest, names, outlook, periods, quality, reports, risk, signals,
 )
 from riskbars.operators.adjustment import readjust_history
 from riskbars.operators.benchmarks import DEFAULT_ALIASES, benchmark_base as base_rows, closes_by_date
@@ -261,6 +261,11 @@ def sector_summary(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Da
     return reports.sector_summary(risk_return_summary(spark, root, as_of))
 
 
+def summary_by_level(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Headline figures per industry, per sector and over all stocks."""
+    return reports.summary_by_level(risk_return_summary(spark, root, as_of))
+
+
 def volatility_heatmap(spark: SparkSession, root: str) -> DataFrame:
     """Mean 30-row volatility per stock and calendar month."""
     return reports.volatility_heatmap(rolling_metrics(spark, root))
@@ -513,6 +518,15 @@ def stream_rolling_metrics(spark: SparkSession, root: str, out: str | None = Non
     return read_month_table(spark, targets.metrics, rolling_metrics(spark, root).schema)
 
 
+def stream_stale_symbols(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Alerts for symbols whose deliveries stop, kept current as deliveries stream in; returns the final alerts."""
+    from riskbars.streaming.silence import run_silence_stream
+
+    folder = out or run_folder(spark, "stream_silence")
+    run_silence_stream(spark, table_path(root, "feed_bars"), f"{folder}/silence", f"{folder}/_checkpoint").awaitTermination()
+    return read_together(spark, f"{folder}/silence")["alerts"]
+
+
 def beta_to_index(spark: SparkSession, root: str, index_ticker: str = "^ALPX", window: int = 60) -> DataFrame:
     """Rolling beta and correlation of each stock's log returns against the main index's."""
     from riskbars.operators.beta import rolling_beta
@@ -606,3 +620,28 @@ def stored_return_quantiles(spark: SparkSession, root: str, from_month: str = "2
 def efficient_stocks(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The stocks that no other stock beats in growth, volatility and drawdown at once."""
     return outlook.efficient_stocks(risk_return_summary(spark, root, as_of))
+
+
+def market_falls(spark: SparkSession, root: str, index_ticker: str = "^ALPX", min_fall_pct: float = 10) -> DataFrame:
+    """How each stock held up while the main index fell by a tenth or more."""
+    return risk.market_falls(stock_bars(spark, root), materialize(risk.index_falls(index_bars(spark, root), index_ticker, min_fall_pct)))
+
+
+def stock_groups(spark: SparkSession, root: str, min_correlation: float = 0.7, min_days: int = 252) -> DataFrame:
+    """Which stocks move together, so that holding several of them spreads no risk."""
+    return groups.stock_groups(daily_returns(spark, root), min_correlation, min_days)
+
+
+def mart_changes(spark: SparkSession, root: str, moments: Sequence[dt.datetime] | None = None) -> DataFrame:
+    """Figures of the daily mart that later loads changed, between its editions of ``moments`` (by default the
+    evenings of 30 June, 2019 to 2026), each built from the rows loaded by then."""
+    chosen = sorted(set(moments if moments is not None else [dt.datetime(y, 6, 30, 18, tzinfo=UTC) for y in range(2019, 2027)]))
+    folder, sectors = run_folder(spark, "mart_editions"), read_table(spark, root, "sectors")
+    for number, moment in enumerate(chosen):
+        loaded = F.col("ingested_at") <= F.lit(moment)
+        marts.stock_rows(cleaning.deduplicated_prices(raw_prices(spark, root).where(loaded)),
+                         cleaning.clean_benchmarks(raw_benchmarks(spark, root).where(loaded)), sectors,
+                         ).write.parquet(f"{folder}/edition={number}")
+    changes = history.changed_figures(spark.read.parquet(folder))
+    times = F.array(*[F.lit(m) for m in chosen]).cast("array<timestamp>")
+    return changes.withColumn("edition", F.get(times, F.col("edition")))

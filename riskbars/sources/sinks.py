@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from riskbars.session import ensure_checkpoint_dir
+from riskbars.session import ensure_checkpoint_dir, run_folder
 from riskbars.sources.versions import append_path, read_current, replace_all
 
 
@@ -34,6 +34,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def write_out(df: DataFrame) -> DataFrame:
+    """Write a DataFrame to a folder of its own in the shared work area and return it read back.
+
+    Loops need this in place of ``materialize``: a checkpoint keeps Spark's estimate of its size, and estimates
+    of joins multiply with every round until planning itself runs out of memory.  Files have a known size.
+    """
+    path = run_folder(df.sparkSession, "written")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def replace_table(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
     """Replace a table by ``df``, which may read it, all at once; return the new table."""
     replace_all(df.to(schema), path)
