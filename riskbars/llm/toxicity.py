@@ -16,6 +16,7 @@ Labels are read only from the examples given to ``fit``.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
@@ -34,7 +35,7 @@ FIRST_BLOCKS = 4
 #: Terms in more than a twentieth of the examples, this many at most, are kept as matrices; all others as postings.
 COMMON_TERMS = 1_500
 #: Texts that are searched together.
-TOGETHER = 128
+TOGETHER = 256
 REMEMBERED = 200_000
 
 
@@ -48,20 +49,39 @@ def terms(text: str | None) -> set[str]:
     return {term for word in set(TERM.findall((text or "").lower())) for term in word_terms(word)}
 
 
+class _TermNumbers(dict):
+    """Place of each word met; three numbers a place say which terms the word has (-1: none).
+
+    Terms that no example has get numbers of their own, beyond those of the known terms.
+    """
+
+    def __init__(self, known: dict[str, int]) -> None:
+        super().__init__()
+        self.known, self.others, self.numbers = known, {}, array("q")
+
+    def __missing__(self, word: str) -> int:
+        place, known, others, size = len(self), self.known, self.others, len(self.known)
+        own = [known.get(word, size + 2 * place)]
+        for k in BEGINNINGS:
+            if len(word) > k:
+                term = word[:k] + "-"
+                own.append(known[term] if term in known else size + 2 * others.setdefault(term, len(others)) + 1)
+            else:
+                own.append(-1)
+        self.numbers.extend(own)
+        self[word] = place
+        return place
+
+
 class TermWeights:
     """Weighs the terms of texts.
 
-    The numbers of the terms of each word met are kept, for at most ``REMEMBERED`` words at a time.
+    The numbers of the terms of each word met are kept, for about ``REMEMBERED`` words at a time.
     """
 
     def __init__(self, number: dict[str, int], value: np.ndarray, unseen: float) -> None:
         self.number, self.value, self.unseen = number, value, unseen
-        self._forget()
-
-    def _forget(self) -> None:
-        self.words: dict[str, list[int]] = {}
-        #: Numbers from len(value) on, given to terms that no example has.
-        self.others: dict[str, int] = {}
+        self.words = _TermNumbers(number)
 
     def __getstate__(self) -> tuple:
         return self.number, self.value, self.unseen
@@ -69,31 +89,32 @@ class TermWeights:
     def __setstate__(self, state: tuple) -> None:
         self.__init__(*state)
 
-    def _numbers(self, word: str) -> list[int]:
-        own = [self.number[t] if t in self.number else len(self.value) + self.others.setdefault(t, len(self.others))
-               for t in word_terms(word)]
-        self.words[word] = own
-        return own
-
-    def __call__(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of the known terms of a text, ascending, and their weights.
+    def __call__(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Numbers of the known terms of each text, ascending, and their weights.
 
         The vector of all terms has length one; terms that no example has count ``unseen`` each.
         """
         if len(self.words) > REMEMBERED:
-            self._forget()
-        counts, known = Counter(TERM.findall((text or "").lower())), self.words
-        numbers = [known[word] if word in known else self._numbers(word) for word in counts]
-        at = np.fromiter(chain.from_iterable(numbers), np.int64)
-        times = np.repeat(np.fromiter(counts.values(), np.int64, len(counts)), np.fromiter(map(len, numbers), np.int64, len(counts)))
-        order = np.argsort(at)
-        at, times = at[order], times[order]
-        first = np.flatnonzero(np.diff(at, prepend=-1))
-        at, weights = at[first], 1 + np.log(np.add.reduceat(times, first) if len(at) else np.zeros(0))
-        seen = int(np.searchsorted(at, len(self.value)))
-        weights[:seen] *= self.value[at[:seen]]
-        weights[seen:] *= self.unseen
-        return at[:seen], weights[:seen] / max(np.sqrt(weights @ weights), 1e-12)
+            self.words = _TermNumbers(self.number)
+        counts = [Counter(TERM.findall((text or "").lower())) for text in texts]
+        places = np.fromiter(map(self.words.__getitem__, chain.from_iterable(counts)), np.int64)
+        if not len(places):
+            return [(np.zeros(0, np.int64), np.zeros(0))] * len(texts)
+        at = np.frombuffer(self.words.numbers, np.int64).reshape(-1, 1 + len(BEGINNINGS))[places]
+        text = np.repeat(np.arange(len(texts)), [len(c) for c in counts])
+        times = np.fromiter(chain.from_iterable(c.values() for c in counts), float, len(places))
+        real = at >= 0
+        keys, times = ((text[:, None] << 32) + at)[real], np.broadcast_to(times[:, None], at.shape)[real]
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.diff(keys, prepend=-1))
+        text, at = keys[first] >> 32, keys[first] & 0xFFFFFFFF
+        weights, seen = 1 + np.log(np.add.reduceat(times[order], first)), at < len(self.value)
+        weights[seen] *= self.value[at[seen]]
+        weights[~seen] *= self.unseen
+        weights /= np.maximum(np.sqrt(np.bincount(text, weights * weights, len(texts))), 1e-12)[text]
+        at, weights, bounds = at[seen], weights[seen], np.searchsorted(text[seen], np.arange(len(texts) + 1)).tolist()
+        return [(at[i:j], weights[i:j]) for i, j in zip(bounds, bounds[1:])]
 
 
 def _places(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -161,10 +182,11 @@ class BlockMaxIndex:
                 flat[i, but[i]] = -np.inf
         bound = own @ self.best + scores.max(2)
         opened = np.zeros(bound.shape, bool)
-        np.put_along_axis(opened, np.argsort(-bound, 1, kind="stable")[:, :FIRST_BLOCKS], True, 1)
+        first = np.argsort(-bound, 1, kind="stable")[:, :FIRST_BLOCKS]
+        np.put_along_axis(opened, first, True, 1)
         self._open(own, scores, opened)
-        seen = np.where(opened[:, :, None], scores, 0).reshape(flat.shape)
-        least = np.partition(seen, -k, 1)[:, -k] if flat.shape[1] >= k else np.zeros(len(vectors))
+        seen = np.take_along_axis(scores, first[:, :, None], 1).reshape(len(vectors), -1)
+        least = np.maximum(np.partition(seen, -k, 1)[:, -k], 0) if seen.shape[1] >= k else np.zeros(len(vectors))
         rest = ~opened & (bound > 0) & (bound >= least[:, None] - 1e-5)
         self._open(own, scores, rest)
         scores[~(opened | rest)] = 0
@@ -212,7 +234,7 @@ class NearestExamples:
 
     def score(self, texts: list[str | None]) -> list[tuple[float, list[dict]]]:
         """Probability that each text is toxic, and its nearest examples."""
-        vectors = [self.weigh(text) for text in texts]
+        vectors = self.weigh(texts)
         known = [i for i, (at, _) in enumerate(vectors) if len(at)]
         scored: list[tuple[float, list[dict]]] = [(self.bare, [])] * len(texts)
         slope, shift = self.curve
@@ -267,7 +289,8 @@ def fit(examples: DataFrame, neighbours: int = 15) -> NearestExamples:
 
     @F.pandas_udf("at array<int>, weights array<double>")
     def vector(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([weigh(t) for t in texts], columns=["at", "weights"])
+        return pd.DataFrame([v for i in range(0, len(texts), TOGETHER) for v in weigh(texts[i:i + TOGETHER].tolist())],
+                            columns=["at", "weights"])
 
     rows = drawn.select("doc_id", "toxic", vector("text").alias("v")).select("doc_id", "toxic", "v.*").toArrow()
     vectors = [(at.values.to_numpy().astype(np.int64), weights.values.to_numpy())

@@ -194,13 +194,13 @@ def test_nearest_examples_equal_brute_force_over_rare_terms():
     texts = [" ".join(rng.choices(words, k=rng.randrange(1, 9)) + ["common"] * (i % 3)) for i in range(400)]
     number = {t: i for i, t in enumerate(sorted({t for text in texts for t in toxicity.terms(text)}))}
     weigh = toxicity.TermWeights(number, np.ones(len(number)), 2.0)
-    vectors = [weigh(text) for text in texts]
+    vectors = weigh(texts)
     dense = np.zeros((400, len(number)))
     for row, (at, weights) in zip(dense, vectors):
         row[at] = weights
     assert np.allclose(np.linalg.norm(dense, axis=1), 1)
     for text, (at, weights) in zip(texts, vectors):
-        again = toxicity.TermWeights(number, np.ones(len(number)), 2.0)(text)
+        again = toxicity.TermWeights(number, np.ones(len(number)), 2.0)([text])[0]
         assert (again[0] == at).all() and np.allclose(again[1], weights)
     index = toxicity.BlockMaxIndex(vectors, len(number))
     assert len(index.rows) > 1000
