@@ -5,11 +5,13 @@ domain of shingles is cut into so many parts that two similar sets differ in at
 within some part.  Each part is cut into three cells, and the subsets of two cells are enumerated:
 the one without that element is the same in both sets.  A hash of it is a signature that both share.
 Sets that share a signature are compared by sketches, which give a lower bound on how many elements
-differ, and then in full.
+differ.  This takes place inside tasks, block by block; only pairs that the sketches allow are put out
+and compared in full.
 
 Documents with equal sets count as one in the search.  Among the sets that share a signature, a few are
-compared with all others, then a few more; sets that are known to be connected are never compared, so a large
-group of near copies takes about as many comparisons as it has members.  No pair is left out otherwise.
+compared with all others, then many more; sets that are known to be connected are never compared, so a large
+group of near copies takes about as many comparisons as it has members.  No pair is left out otherwise: sets
+that share signatures but miss the similarity are all held against each other's sketches.
 
 A text with fewer words than a shingle has one shingle of all its words.  A null or wordless text has none
 and is linked with nothing.  Of texts that share an id, all count as that document's.  Words are
@@ -31,13 +33,11 @@ from riskbars.llm.components import connected
 from riskbars.sources.sinks import materialize
 
 #: How many sets that share a signature are compared with all others at first, and how many times as many next.
-LEADERS, MORE = 4, 8
-#: Sets with one signature are joined in portions of about this many.
-CHUNK = 16_384
+LEADERS, MORE = 2, 64
+#: A task holds the sketches of about this many leaders at once, against a portion of about so many other sets.
+CREW, CHUNK = 1024, 16_384
 #: A table of ids with at most this many rows is broadcast; a larger one is joined by shuffling.
 FEW = 1_000_000
-#: Sketches of at most this many bytes together are broadcast; more are joined by shuffling.
-SMALL = 32_000_000
 #: Most cells of a sketch; fewer make it less telling, never wrong.
 CELLS = 2048
 
@@ -90,17 +90,28 @@ def signatures(elements: np.ndarray, percent: int) -> np.ndarray:
 def sketch(elements: np.ndarray, percent: int) -> np.ndarray:
     """A byte for each cell of the domain of shingles, which depends on the elements in it."""
     differing = 2 * len(elements) * (100 - percent) // (100 + percent)
-    bits = min(max(4 * differing, 8), CELLS).bit_length() - 1
+    bits = min(max(16 * differing, 8), CELLS).bit_length() - 1
     cells = (elements >> np.uint64(64 - bits)).astype(np.int64)
     return np.bincount(cells, (elements & np.uint64(255)) | np.uint64(1), 1 << bits).astype(np.int64).astype(np.uint8)
 
 
-def least_difference(one: np.ndarray, other: np.ndarray) -> int:
-    """How many elements differ at least between two sets, by their sketches."""
-    one, other = sorted((one, other), key=len)
-    while len(other) > len(one):
-        other = other.reshape(-1, 2).sum(1, dtype=np.uint8)
-    return int(np.count_nonzero(one != other))
+def _by_length(sketches: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions and stacked cells of the sketches of each length."""
+    lengths = np.fromiter(map(len, sketches), np.int64, len(sketches))
+    for length in np.unique(lengths):
+        at = np.flatnonzero(lengths == length)
+        yield at, np.frombuffer(b"".join(sketches[at]), np.uint8).reshape(len(at), length)
+
+
+def least_differences(ones: np.ndarray, others: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """How many elements differ at least between sets, by their sketches: position in ``ones``, positions in ``others``, counts."""
+    for at, cells in _by_length(ones):
+        for other_at, other_cells in _by_length(others):
+            length = min(cells.shape[1], other_cells.shape[1])
+            # Cells of the coarser sketch are sums of neighbouring cells of the finer one.
+            coarse, other_coarse = (c.reshape(len(c), length, -1).sum(2, dtype=np.uint8) for c in (cells, other_cells))
+            for i, one in zip(at, coarse):
+                yield i, other_at, np.count_nonzero(other_coarse != one, axis=1)
 
 
 def _described(text: Column | str, shingle_words: int, percent: int) -> Column:
@@ -126,19 +137,42 @@ def _elements(text: Column | str, shingle_words: int) -> Column:
     return elements(text)
 
 
-def _promising(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sketches (``doc_id``, ``size``, ``sketch``) allow the similarity."""
-    @F.pandas_udf("boolean")
-    def allowed(sizes: pd.Series, ones: pd.Series, others: pd.Series) -> pd.Series:
-        return pd.Series([least_difference(np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)) * (100 + percent) <= size * (100 - percent)
-                          for size, a, b in zip(sizes, ones, others)], dtype=bool)
+def _allowed(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
+    """Pairs (a, b) of a leader and another set of its group that are not yet connected and whose sketches allow the similarity.
 
-    one, other = (sketches.select(F.col("doc_id").alias(c), F.struct("size", "sketch").alias(f"of_{c}")) for c in ("a", "b"))
-    small = sketches.agg(F.sum(F.length("sketch") + 64)).first()[0] or 0
-    if small <= SMALL:
-        one, other = F.broadcast(one), F.broadcast(other)
-    return (pairs.join(one, "a").join(other, "b")
-            .filter(allowed(F.col("of_a.size") + F.col("of_b.size"), "of_a.sketch", "of_b.sketch")).select("a", "b").distinct())
+    Rows are sorted by group, leaders first.  Leaders are kept until their group ends; other sets pass by.
+    """
+    group, kept = None, []
+    for rows in batches:
+        groups, leads, *fields = (rows[c].to_numpy() for c in ("group", "leads", "node", "root", "size", "sketch"))
+        cuts, found = np.flatnonzero(groups[1:] != groups[:-1]) + 1, [np.zeros((2, 0), np.int64)]
+        for begin, end in zip([0, *cuts], [*cuts, len(groups)] if len(groups) else []):
+            middle = begin + np.count_nonzero(leads[begin:end])
+            leaders = [f[begin:middle] for f in fields]
+            kept = [np.concatenate(both) for both in zip(kept, leaders)] if groups[begin] == group else leaders
+            group = groups[begin]
+            nodes, roots, sizes, sketches = (f[middle:end] for f in fields)
+            for i, at, differing in least_differences(kept[3], sketches):
+                near = at[(differing * (100 + percent) <= (sizes[at] + kept[2][i]) * (100 - percent)) & (roots[at] != kept[1][i])]
+                found.append(np.stack([np.minimum(nodes[near], kept[0][i]), np.maximum(nodes[near], kept[0][i])]))
+        a, b = np.concatenate(found, axis=1)
+        yield pd.DataFrame({"a": a, "b": b}).drop_duplicates()
+
+
+def _promising(placed: DataFrame, upto: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets to compare in full: leaders, whose ``turn`` is below ``upto``, with all sets of their bucket.
+
+    ``placed`` holds bucket, n, turn, node, root, size and sketch.  A large bucket is dealt out as blocks
+    of leaders against portions of all its sets.
+    """
+    portions, crews = F.ceil(F.col("n") / CHUNK).cast("int"), F.ceil(F.least("n", F.lit(upto)) / CREW).cast("int")
+    own_portion, own_crew = F.pmod(F.xxhash64("node"), portions).cast("int"), F.pmod(F.xxhash64("node", F.lit(1)), crews).cast("int")
+    sides = [placed.filter(F.col("turn") < upto).withColumn("crew", own_crew).withColumn("portion", F.explode(F.sequence(F.lit(0), portions - 1))),
+             placed.withColumn("portion", own_portion).withColumn("crew", F.explode(F.sequence(F.lit(0), crews - 1)))]
+    one, other = (side.select(F.xxhash64("bucket", "crew", "portion").alias("group"), F.lit(leads).alias("leads"), "node", "root", "size", "sketch")
+                  for side, leads in zip(sides, (True, False)))
+    return (one.union(other).repartition("group").sortWithinPartitions("group", F.desc("leads"))
+            .mapInPandas(lambda batches: _allowed(batches, percent), "a bigint, b bigint").distinct())
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -171,7 +205,8 @@ def similar_links(docs: DataFrame, sets: DataFrame, shingle_words: int, percent:
     """
     members = materialize(_meetings(sets).withColumn("turn", F.pmod(F.xxhash64("node", "bucket"), F.lit(1 << 40)) / (1 << 40) * F.col("n")))
     meeting = _if_few(members.select(F.col("node").alias("doc_id")).distinct())
-    sketches = materialize(sets.join(meeting, "doc_id", "left_semi").select("doc_id", F.col("n_shingles").alias("size"), "sketch"))
+    sketches = materialize(sets.join(meeting, "doc_id", "left_semi").select(
+        F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), "sketch"))
     roots = members.select("node", F.col("node").alias("root")).limit(0)
     links, done, upto = None, 0, LEADERS
     while True:
@@ -181,15 +216,11 @@ def similar_links(docs: DataFrame, sets: DataFrame, shingle_words: int, percent:
         placed = materialize(placed.join(apart.select("bucket"), "bucket", "left_semi"))
         if placed.isEmpty():
             return roots
-        portions = F.ceil(F.col("n") / CHUNK).cast("int")
-        leaders = placed.filter(F.col("turn") < upto).select(
-            "bucket", F.col("node").alias("leader"), F.col("root").alias("leader_root"), F.explode(F.sequence(F.lit(1), portions)).alias("portion"))
-        others = placed.withColumn("portion", F.pmod(F.xxhash64("node"), portions).cast("int") + 1)
-        pairs = (others.join(leaders, ["bucket", "portion"]).filter("root != leader_root").select(
-            F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
-        found = _verified(materialize(_promising(pairs, sketches, percent)), docs, shingle_words, percent)
-        links = materialize(found if links is None else links.union(found))
-        roots = materialize(connected(links))
+        pairs = materialize(_promising(placed.join(sketches, "node"), upto, percent))
+        found = materialize(_verified(pairs, docs, shingle_words, percent))
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            roots = materialize(connected(links))
         done, upto = upto, upto * MORE
 
 

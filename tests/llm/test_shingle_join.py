@@ -76,7 +76,26 @@ def test_sketches_never_exceed_the_difference():
     rng = np.random.default_rng(7)
     for size in (1, 9, 60, 500, 9000):
         one = np.unique(rng.integers(0, 2 ** 64, size, dtype=np.uint64))
-        for changed in (0, 1, size // 20, size // 3):
-            other = np.union1d(one[changed:], rng.integers(0, 2 ** 64, 2 * changed, dtype=np.uint64))
-            bound = shingle_join.least_difference(shingle_join.sketch(one, 90), shingle_join.sketch(other, 90))
-            assert min(changed, 1) <= bound <= len(np.setxor1d(one, other)) or bound == changed == 0
+        changes = (0, 1, size // 20, size // 3)
+        others = [np.union1d(one[changed:], rng.integers(0, 2 ** 64, 2 * changed, dtype=np.uint64)) for changed in changes]
+        packed = [np.array([shingle_join.sketch(s, 90).tobytes() for s in sets], object) for sets in ([one], others)]
+        bounds = {j: n for i, at, counts in shingle_join.least_differences(*packed) for j, n in zip(at, counts)}
+        assert len(bounds) == len(others)
+        for j, changed in enumerate(changes):
+            assert min(changed, 1) <= bounds[j] <= len(np.setxor1d(one, others[j]))
+
+
+def test_large_groups_of_near_misses_in_blocks(spark, monkeypatch):
+    """Texts around one original, most of them just too different from it and from each other, and chains between some."""
+    monkeypatch.setattr(shingle_join, "CREW", 16)
+    monkeypatch.setattr(shingle_join, "CHUNK", 32)
+    rng, texts = np.random.default_rng(8), {}
+    words = [f"w{n}" for n in range(150)]
+    for i in range(260):
+        changed = list(texts[i - 1].split() if i % 5 == 1 else words)
+        for at in rng.integers(0, len(words), 1 if i % 5 == 1 else rng.integers(1, 6)):
+            changed[at] = f"new{i}_{at}"
+        texts[i] = " ".join(changed)
+    found = shingle_join.similar_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 3, 90).collect()
+    assert {tuple(r) for r in found} == expected(texts, 3, 90)
+    assert 20 < len({r.component_id for r in found}) < 240
