@@ -22,7 +22,7 @@ from riskbars.operators.rolling import with_rolling
 from riskbars.operators.signals import with_crossovers
 from riskbars.operators.summary import risk_return_summary
 
-__all__ = ["performance_columns", "risk_return_summary", "stock_performance", "stock_rows",
+__all__ = ["index_levels", "performance_columns", "risk_return_summary", "stock_performance", "stock_rows",
            "index_rows"]
 
 _METRIC_TYPES = {
@@ -44,27 +44,30 @@ def performance_columns(aliases: Mapping[str, str] = DEFAULT_ALIASES) -> list[st
     ] + [f"{a}_close" for a in aliases.values()] + [f"{a}_normalized" for a in aliases.values()])
 
 
-def stock_rows(bars: DataFrame, staged_indices: DataFrame, sectors: DataFrame,
-               aliases: Mapping[str, str] = DEFAULT_ALIASES) -> DataFrame:
-    """Stock rows of the daily mart from deduplicated stock bars and the staging view of the indices.
+def index_levels(staged_indices: DataFrame, aliases: Mapping[str, str] = DEFAULT_ALIASES) -> DataFrame:
+    """One row per date with the close of each chosen index and its level, rebased to the shared base date.
 
-    An index level is the latest load's close; its base is the least close of all staged rows of the base date.
+    A close is the latest load's; the base is the least close of all staged rows of the base date.
     """
+    return closes_by_date(dedupe_bars(staged_indices, "index_name"), aliases).withColumns({
+        f"{alias}_normalized": pct(F.col(f"{alias}_close"), base_close(staged_indices, ticker), 4)
+        for ticker, alias in aliases.items()
+    })
+
+
+def stock_rows(bars: DataFrame, staged_indices: DataFrame, sectors: DataFrame,
+               aliases: Mapping[str, str] = DEFAULT_ALIASES) -> DataFrame:
+    """Stock rows of the daily mart from deduplicated stock bars and the staging view of the indices."""
     metrics = with_crossovers(with_rolling(with_returns(bars, keep_first_close=True)))
     labels = sectors.select("ticker", "company_name", "sector", "industry")
     # One row a calendar day.
-    levels = F.broadcast(closes_by_date(dedupe_bars(staged_indices, "index_name"), aliases))
-    rebased = {
-        f"{alias}_normalized": pct(F.col(f"{alias}_close"), base_close(staged_indices, ticker), 4)
-        for ticker, alias in aliases.items()
-    }
+    levels = F.broadcast(index_levels(staged_indices, aliases))
     return (metrics.drop("company_name")
             .join(labels, "ticker", "left")
             .join(levels, "date", "left")
             .withColumns({
                 "row_type": F.lit("stock"),
                 "normalized_price": pct(F.col("close_price"), F.col("first_close_price"), 4),
-                **rebased,
             })
             .select(*performance_columns(aliases)))
 

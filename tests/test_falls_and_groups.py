@@ -156,6 +156,27 @@ def test_changed_figures_equal_comparing_rebuilt_marts(spark, data_dir, scratch)
     assert found == {k: (len(days), min(days), max(days)) for k, days in expected.items()} and found
 
 
+def test_only_stocks_with_revised_bars_are_rebuilt(spark, scratch, monkeypatch):
+    """Of two stocks, one gets a bar restated by the second load; the other only new bars.  An index level is restated, too."""
+    def load(tickers, days, year, close):
+        return [(dt.date(2024, 1, day), ticker, ticker, *[close] * 4, 10, dt.datetime(year, 2, 1, tzinfo=UTC)) for ticker in tickers for day in days]
+
+    columns = "date date, ticker string, {} string, open double, high double, low double, close double, volume bigint, ingested_at timestamp"
+    stocks = load("AB", range(1, 6), 2024, 10.0) + load("A", [3], 2025, 20.0) + load("AB", [8, 9], 2025, 10.0)
+    indices = load(["^ALPX"], range(1, 9), 2024, 100.0) + load(["^ALPX"], [4], 2025, 110.0)
+    sectors = [("A", "A", "Tech", "Chips", "US", "USD"), ("B", "B", "Tech", "Chips", "US", "USD")]
+    for name, rows, schema in (("raw_daily_prices", stocks, columns.format("company_name")), ("raw_benchmark_prices", indices, columns.format("index_name")),
+                               ("sectors", sectors, "ticker string, company_name string, sector string, industry string, country string, currency string")):
+        spark.createDataFrame(rows, schema).write.parquet(table_path(scratch, name))
+    rebuilt, build = [], jobs.marts.stock_rows
+    monkeypatch.setattr(jobs.marts, "stock_rows", lambda bars, *rest: rebuilt.append({r.ticker for r in bars.collect()}) or build(bars, *rest))
+    found = {tuple(r)[1:] for r in jobs.mart_changes(spark, str(scratch), [dt.datetime(y, 6, 30, tzinfo=UTC) for y in (2024, 2025, 2026)]).collect()}
+    assert rebuilt == [{"A"}, {"A"}]
+    third, fourth = dt.date(2024, 1, 3), dt.date(2024, 1, 4)
+    assert {r for r in found if r[0] == "B"} == {("B", f"main_index_{c}", 1, fourth, fourth) for c in ("close", "normalized")}
+    assert {("A", "close_price", 1, third, third), ("A", "daily_return_pct", 2, third, fourth), ("A", "main_index_close", 1, fourth, fourth)} <= found
+
+
 def test_levels_equal_separate_summaries(spark):
     rows = [("Tech", "Chips", 1.0, 20.0, Decimal(-5)), ("Tech", "Software", 2.0, 30.0, Decimal(-9)), ("Tech", None, None, None, None),
             (None, None, 4.5, 10.0, Decimal(-1)), ("Banks", "Banks", -3.0, 15.5, Decimal(-40))]
