@@ -195,3 +195,11 @@ def test_mix_keeps_columns_of_any_name_and_broadcasts_no_slots(spark):
     assert mixed.columns == rows.columns and {tuple(r)[2:] for r in mixed.collect()} == {("a", 1, "x", "y", "z")}
     plan = mixing.draw_slices(rows, block_words=16)[1]._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastExchange") == 1 and "SortMergeJoin" in plan
+
+
+def test_pipeline_hands_texts_to_python_in_small_batches(spark):
+    session = spark.newSession()
+    docs = session.range(0, 5_000, 1, 1).selectExpr("id AS doc_id", "concat('document ', id) AS text", "'en' AS lang", "'a' AS source", "1 AS n_chars")
+    assert corpus_pipeline.drop_exact_copies(session, docs, "").count() == 5_000
+    sizes = docs.mapInPandas(lambda batches: (batch[["doc_id"]].count().to_frame("n") for batch in batches), "n long")
+    assert sizes.agg(F.max("n"), F.sum("n")).first() == (corpus_pipeline.TEXTS_AT_ONCE, 5_000)
