@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +14,27 @@ from riskbars.sources.sinks import materialize
 
 #: How many tasks the links of one node are spread over.
 SPREAD = 64
+#: A task joins about this many links at once.
+PORTION = 250_000
+
+
+def _stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links (a, b) of each node to the smallest one that it reaches over the links of its portion."""
+    held = []
+    for links in chain(batches, [None]):
+        if links is not None:
+            held.append(links)
+        if held and (links is None or sum(map(len, held)) >= 2 * PORTION):
+            portion, held = pd.concat(held), []
+            nodes, ends = np.unique(portion[["a", "b"]].to_numpy(), return_inverse=True)
+            one, other = ends.reshape(-1, 2).T
+            low, before = np.arange(len(nodes)), None
+            while not np.array_equal(low, before):
+                before, least = low.copy(), np.minimum(low[one], low[other])
+                for end in (low[one], low[other], one, other):
+                    np.minimum.at(low, end, least)
+                low = low[low]
+            yield pd.DataFrame({"a": nodes, "b": nodes[low]})[low != np.arange(len(nodes))]
 
 
 def _with_lowest(links: DataFrame) -> DataFrame:
@@ -25,7 +51,8 @@ def _with_lowest(links: DataFrame) -> DataFrame:
 def connected(links: DataFrame) -> DataFrame:
     """Map every node that occurs in ``links`` (a, b) to the smallest node it can reach.
 
-    Returns (node, root).  Rounds of large-star and small-star steps turn each component
+    Returns (node, root).  Each task first joins a portion of the links, which settles it if there are few.
+    Otherwise, rounds of large-star and small-star steps turn each component
     into a star around its smallest node in a logarithmic number of rounds; only minima
     are gathered per node, never its list of neighbours.  Each round is written to the
     shared checkpoint folder.  Links that are null on either side, or join a node to
@@ -36,7 +63,10 @@ def connected(links: DataFrame) -> DataFrame:
     before = None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or state[0] == 0:
+        few = state[0] <= PORTION
+        if before is None or few:
+            edges = materialize(edges.coalesce(-(-state[0] // PORTION) or 1).mapInPandas(_stars, edges.schema))
+        if few or state == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
                 edges.select("b", "b").distinct())
         before = state

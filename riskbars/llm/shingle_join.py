@@ -26,7 +26,7 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskbars.llm.components import connected
@@ -140,18 +140,19 @@ def _elements(text: Column | str, shingle_words: int) -> Column:
 def _allowed(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
     """Pairs (a, b) of a leader and another set of its group that are not yet connected and whose sketches allow the similarity.
 
-    Rows are sorted by group, leaders first.  Leaders are kept until their group ends; other sets pass by.
+    Rows are sorted by group and role.  Those of role 0 and 1 are leaders, which are kept until their group ends;
+    those of role 1 and 2 pass by them.
     """
     group, kept = None, []
     for rows in batches:
-        groups, leads, *fields = (rows[c].to_numpy() for c in ("group", "leads", "node", "root", "size", "sketch"))
+        groups, roles, *fields = (rows[c].to_numpy() for c in ("group", "role", "node", "root", "size", "sketch"))
         cuts, found = np.flatnonzero(groups[1:] != groups[:-1]) + 1, [np.zeros((2, 0), np.int64)]
         for begin, end in zip([0, *cuts], [*cuts, len(groups)] if len(groups) else []):
-            middle = begin + np.count_nonzero(leads[begin:end])
+            passing, middle = begin + np.searchsorted(roles[begin:end], [1, 2])
             leaders = [f[begin:middle] for f in fields]
             kept = [np.concatenate(both) for both in zip(kept, leaders)] if groups[begin] == group else leaders
             group = groups[begin]
-            nodes, roots, sizes, sketches = (f[middle:end] for f in fields)
+            nodes, roots, sizes, sketches = (f[passing:end] for f in fields)
             for i, at, differing in least_differences(kept[3], sketches):
                 near = at[(differing * (100 + percent) <= (sizes[at] + kept[2][i]) * (100 - percent)) & (roots[at] != kept[1][i])]
                 found.append(np.stack([np.minimum(nodes[near], kept[0][i]), np.maximum(nodes[near], kept[0][i])]))
@@ -163,15 +164,17 @@ def _promising(placed: DataFrame, upto: int, percent: int) -> DataFrame:
     """Pairs (a, b) of sets to compare in full: leaders, whose ``turn`` is below ``upto``, with all sets of their bucket.
 
     ``placed`` holds bucket, n, turn, node, root, size and sketch.  A large bucket is dealt out as blocks
-    of leaders against portions of all its sets.
+    of leaders against portions of all its sets.  A leader whose own portion meets its block goes there once, for both.
     """
     portions, crews = F.ceil(F.col("n") / CHUNK).cast("int"), F.ceil(F.least("n", F.lit(upto)) / CREW).cast("int")
     own_portion, own_crew = F.pmod(F.xxhash64("node"), portions).cast("int"), F.pmod(F.xxhash64("node", F.lit(1)), crews).cast("int")
-    sides = [placed.filter(F.col("turn") < upto).withColumn("crew", own_crew).withColumn("portion", F.explode(F.sequence(F.lit(0), portions - 1))),
-             placed.withColumn("portion", own_portion).withColumn("crew", F.explode(F.sequence(F.lit(0), crews - 1)))]
-    one, other = (side.select(F.xxhash64("bucket", "crew", "portion").alias("group"), F.lit(leads).alias("leads"), "node", "root", "size", "sketch")
-                  for side, leads in zip(sides, (True, False)))
-    return (one.union(other).repartition("group").sortWithinPartitions("group", F.desc("leads"))
+    dealt = placed.withColumns({"leads": F.col("turn") < upto, "own_portion": own_portion, "own_crew": own_crew, "portions": portions, "crews": crews})
+    leaders = dealt.filter("leads").withColumn("crew", F.col("own_crew")).withColumn("portion", F.explode(F.sequence(F.lit(0), F.col("portions") - 1)))
+    others = dealt.withColumn("portion", F.col("own_portion")).withColumn("crew", F.explode(F.sequence(F.lit(0), F.col("crews") - 1)))
+    sides = [leaders.withColumn("role", (F.col("portion") == F.col("own_portion")).cast("int")),
+             others.filter("NOT leads OR crew != own_crew").withColumn("role", F.lit(2))]
+    one, other = (side.select(F.xxhash64("bucket", "crew", "portion").alias("group"), "role", "node", "root", "size", "sketch") for side in sides)
+    return (one.union(other).repartition("group").sortWithinPartitions("group", "role")
             .mapInPandas(lambda batches: _allowed(batches, percent), "a bigint, b bigint").distinct())
 
 
@@ -189,13 +192,14 @@ def _verified(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: in
 def _meetings(sets: DataFrame) -> DataFrame:
     """Documents (``doc_id``, ``signatures``) by shared signature: node, bucket, n (sets that share it).
 
-    Of signatures that the same documents share, one is kept.
+    Signatures are dealt out once, with nothing but their document.  Of those that the same documents share, one is kept.
     """
-    dealt = sets.select(F.col("doc_id").alias("node"), F.explode("signatures").alias("bucket"))
-    shared = dealt.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high"),
-                                         F.bit_xor(F.xxhash64("node")).alias("members")).filter("low < high")
-    kept = shared.groupBy("n", "low", "high", "members").agg(F.min("bucket").alias("bucket")).select("bucket", "n")
-    return dealt.join(_if_few(kept), "bucket")
+    dealt, sharing = sets.select(F.explode("signatures").alias("bucket"), F.col("doc_id").alias("node")), Window.partitionBy("bucket")
+    met = materialize(dealt.withColumns({"low": F.min("node").over(sharing), "high": F.max("node").over(sharing), "n": F.count("*").over(sharing)})
+                      .filter("low < high"))
+    same = met.groupBy("bucket", "n", "low", "high").agg(F.bit_xor(F.xxhash64("node")).alias("members"))
+    kept = same.groupBy("n", "low", "high", "members").agg(F.min("bucket").alias("bucket")).select("bucket")
+    return met.select("node", "bucket", "n").join(_if_few(kept), "bucket", "left_semi")
 
 
 def similar_links(docs: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -203,7 +207,8 @@ def similar_links(docs: DataFrame, sets: DataFrame, shingle_words: int, percent:
 
     ``sets`` holds doc_id, n_shingles, signatures and sketch of each distinct set.
     """
-    members = materialize(_meetings(sets).withColumn("turn", F.pmod(F.xxhash64("node", "bucket"), F.lit(1 << 40)) / (1 << 40) * F.col("n")))
+    # Sets take their turns in the same order everywhere, so that groups with mostly the same sets have the same leaders.
+    members = materialize(_meetings(sets).withColumn("turn", F.pmod(F.xxhash64("node", F.lit(2)), F.lit(1 << 40)) / (1 << 40) * F.col("n")))
     meeting = _if_few(members.select(F.col("node").alias("doc_id")).distinct())
     sketches = materialize(sets.join(meeting, "doc_id", "left_semi").select(
         F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), "sketch"))

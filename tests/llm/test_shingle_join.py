@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from riskbars.llm import jobs, shingle_join
+from riskbars.llm import components, jobs, shingle_join
 from riskbars.llm.components import connected
 
 
@@ -65,13 +65,26 @@ def test_similar_sets_share_a_signature():
                     assert set(shingle_join.signatures(one, percent).tolist()) & set(shingle_join.signatures(other, percent).tolist())
 
 
-def test_components_of_stars_and_chains(spark):
+@pytest.mark.parametrize("portion", [components.PORTION, 30])
+def test_components_of_stars_and_chains(spark, monkeypatch, portion):
+    monkeypatch.setattr(components, "PORTION", portion)
     links = [(0, i) for i in range(1, 2000)] + [(i, i + 1) for i in range(3000, 3050)] + [(7, None), (8, 8), (5000, 4000)]
     found = connected(spark.createDataFrame(links, "a long, b long").repartition(5)).collect()
     assert {(r.node, r.root) for r in found} == (
         {(i, 0) for i in range(2000)} | {(i, 3000) for i in range(3000, 3051)} | {(4000, 4000), (5000, 4000)})
 
 
+def test_few_links_take_few_jobs(spark):
+    """Every further round over the links would leave its own shuffle files and checkpoints."""
+    links = spark.createDataFrame([(i, i + 1) for i in range(300)], "a long, b long")
+    spark.sparkContext.setJobGroup("few-links", "few links")
+    try:
+        connected(links)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("few-links")) <= 8
+
+
 def test_sketches_never_exceed_the_difference():
     rng = np.random.default_rng(7)
     for size in (1, 9, 60, 500, 9000):
